@@ -31,15 +31,21 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder or file of topic records read as a stream, oldest files first.
-
-    Without a file limit every file present goes into the first micro-batch.
+def read_topic_stream(
+    spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet files of topic records in a folder, read as a stream, oldest files first.
+
+    With ``name`` only the file ``<name>.parquet`` of a folder of tables is
+    read.  Without a file limit every file present goes into the first
+    micro-batch; files added later arrive in later micro-batches.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
+    if name:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def kafka_options(bootstrap_servers: str, topic: str, **extra: str) -> dict[str, str]:
