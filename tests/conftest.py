@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
 
 from matchlens.session import build_session
 
+# Collected timestamps are local times of this process; keep them in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ["hero_feed", "combat_feed", "result_feed", "query_events", "xml_docs"]
 
 
