@@ -67,6 +67,23 @@ def plain_double(text: Column) -> Column:
     return F.when(is_plain_decimal(text), text.try_cast("double"))
 
 
+def _sql_pattern(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
+def plain_int_sql(column: str) -> str:
+    """SQL form of ``plain_int`` for a named column."""
+    return (
+        f"CASE WHEN `{column}` RLIKE {_sql_pattern(PLAIN_INT)} AND try_cast(`{column}` AS INT) IS NOT NULL "
+        f"THEN try_cast(`{column}` AS INT) END"
+    )
+
+
+def plain_float_sql(column: str) -> str:
+    """SQL form of ``plain_float`` for a named column."""
+    return f"CASE WHEN `{column}` RLIKE {_sql_pattern(PLAIN_DECIMAL)} THEN try_cast(`{column}` AS FLOAT) END"
+
+
 def f32(value: Column) -> Column:
     """Round to the nearest 32-bit float, as float arithmetic does after each step."""
     return value.cast("float")

@@ -130,6 +130,20 @@ def hero_property_changes(feed: DataFrame) -> DataFrame:
     )
 
 
+def _property_value(prop: str) -> str:
+    """SQL for the text a message sets a property to, or null.
+
+    Full lists are searched from the end of their reversed key array, so
+    the last pair naming the property wins.
+    """
+    from_end = f"array_position(_rkeys, '{prop}')"
+    return (
+        f"CASE WHEN action = '{INITIALIZE}' "
+        f"THEN CASE WHEN {from_end} > 0 THEN get(_tokens, (_pairs - {from_end}) * 2 + 4) END "
+        f"ELSE CASE WHEN _t3 = '{prop}' THEN _t4 END END"
+    )
+
+
 def hero_state_changes(feed: DataFrame) -> DataFrame:
     """Per valid message, the text each tracked property is set to, else null.
 
@@ -143,14 +157,15 @@ def hero_state_changes(feed: DataFrame) -> DataFrame:
     messages = (
         _hero_messages(feed)
         .withColumn("_tokens", _listed_tokens())
-        .select("*", F.when(count > 0, F.reverse(keys)).alias("_rkeys"), count.alias("_pairs"))
+        .select(
+            "*",
+            F.when(count > 0, F.reverse(keys)).alias("_rkeys"),
+            count.alias("_pairs"),
+            _token(3).alias("_t3"),
+            _token(4).alias("_t4"),
+        )
     )
-    columns = []
-    for prop, column, _ in TRACKED_PROPERTIES:
-        from_end = F.array_position(F.col("_rkeys"), prop)
-        listed_value = F.when(from_end > 0, F.get(listed, (F.col("_pairs") - from_end) * 2 + 4))
-        single_value = F.when(_token(3) == prop, _token(4))
-        columns.append(F.when(F.col("action") == INITIALIZE, listed_value).otherwise(single_value).alias(column))
+    columns = [F.expr(_property_value(prop)).alias(column) for prop, column, _ in TRACKED_PROPERTIES]
     return messages.select("game", "name", "eventTime", "partition", "offset", *columns)
 
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.text import f32, plain_float, plain_int
+from matchlens.functions.text import f32, plain_float_sql, plain_int_sql
 from matchlens.operators.decode import hero_state_changes
 from matchlens.operators.scan import BUCKET, DEFAULT_BUCKET_SECONDS, Running, running, time_bucket
 from matchlens.schemas import MESSAGE_ORDER, SNAPSHOT_COLUMNS, STATE_COLUMNS, TRACKED_PROPERTIES
@@ -35,9 +35,8 @@ def _parsed(column: str, kind: str) -> F.Column:
     parses each value once; an unparseable value still replaces the
     previous one in the state.
     """
-    text = F.col(column)
-    value = plain_int(text) if kind == "int" else plain_float(text)
-    return F.when(text.isNotNull(), F.struct(value.alias("v")))
+    value = plain_int_sql(column) if kind == "int" else plain_float_sql(column)
+    return F.expr(f"CASE WHEN `{column}` IS NOT NULL THEN named_struct('v', {value}) END")
 
 
 def snapshot_states(feed: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
@@ -49,15 +49,11 @@ class Running:
     include_current: bool = True
 
 
-_BUCKET_SUMMARY = {
-    "sum": F.sum,
-    "max": F.max,
-}
-
+# The window aggregate that carries each kind of running value.
 _CARRY = {
-    "last": lambda c: F.last(c, ignorenulls=True),
-    "sum": F.sum,
-    "max": F.max,
+    "last": "last(`{0}`, true)",
+    "sum": "sum(`{0}`)",
+    "max": "max(`{0}`)",
 }
 
 
@@ -90,35 +86,42 @@ def running(
         rows = rows.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in [*keys, BUCKET]]))
         rows = rows.repartition(*keys, BUCKET)
 
-    position = F.struct(*[F.col(c) for c in order])
+    # Expressions are written as SQL text: one call per column keeps plan
+    # building cheap when there are many running values.
+    key_list = ", ".join(f"`{k}`" for k in keys)
+    order_list = ", ".join(f"`{c}`" for c in order)
+    position = f"named_struct({', '.join(f"'{c}', `{c}`" for c in order)})"
     summaries = []
     for spec, src in zip(specs, sources):
         if spec.kind == "last":
-            summaries.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), position)).alias(src))
+            summary = f"max_by(`{src}`, CASE WHEN `{src}` IS NOT NULL THEN {position} END)"
         else:
-            summaries.append(_BUCKET_SUMMARY[spec.kind](F.col(src)).alias(src))
+            summary = f"{spec.kind}(`{src}`)"
+        summaries.append(F.expr(summary).alias(src))
     per_bucket = rows.groupBy(*keys, BUCKET).agg(*summaries)
 
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = f"OVER (PARTITION BY {key_list} ORDER BY `{BUCKET}` ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     carry_in = per_bucket.select(
         *keys,
         BUCKET,
-        *[_CARRY[spec.kind](F.col(src)).over(earlier).alias(carry) for spec, src, carry in zip(specs, sources, carries)],
+        *[F.expr(f"{_CARRY[spec.kind].format(src)} {earlier}").alias(carry) for spec, src, carry in zip(specs, sources, carries)],
     )
     joined = rows.join(carry_in, on=[*keys, BUCKET], how="inner")
 
-    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    through_current = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_current = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
     outputs = []
     for spec, src, carry in zip(specs, sources, carries):
-        frame = through_current if spec.include_current else before_current
+        end_row = "CURRENT ROW" if spec.include_current else "1 PRECEDING"
+        within = (
+            f"OVER (PARTITION BY {key_list}, `{BUCKET}` ORDER BY {order_list} "
+            f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end_row})"
+        )
+        running_value = f"{_CARRY[spec.kind].format(src)} {within}"
         if spec.kind == "last":
-            value = F.coalesce(F.last(F.col(src), ignorenulls=True).over(frame), F.col(carry))
+            value = f"coalesce({running_value}, `{carry}`)"
         elif spec.kind == "sum":
-            value = F.coalesce(F.sum(F.col(src)).over(frame), F.lit(0)) + F.coalesce(F.col(carry), F.lit(0))
+            value = f"coalesce({running_value}, 0) + coalesce(`{carry}`, 0)"
         else:
-            value = F.greatest(F.max(F.col(src)).over(frame), F.col(carry))
-        outputs.append(value.alias(spec.name))
+            value = f"greatest({running_value}, `{carry}`)"
+        outputs.append(F.expr(value).alias(spec.name))
     replaced = {spec.name for spec in specs} | {BUCKET}
     return joined.select(*[c for c in df.columns if c not in replaced], BUCKET, *outputs)

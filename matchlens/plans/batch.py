@@ -36,10 +36,18 @@ def hero_damage(spark: SparkSession, folder: str) -> DataFrame:
     return combat.hero_damage_events(combat_events(spark, folder))
 
 
+def snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Hero snapshots as a plan, for jobs that read them once.
+
+    Scans over them repartition first, so both branches of a scan share
+    one exchange and the snapshots are computed once.
+    """
+    return heroes.hero_snapshots(hero_feed(spark, folder))
+
+
 def snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Hero snapshots written once as a table; jobs built on them read it back."""
-    snapshots = heroes.hero_snapshots(hero_feed(spark, folder))
-    return write_table(snapshots, run_folder(spark, "tables", "hero_snapshots"))
+    """Hero snapshots written once as a table, for jobs that read them in several branches."""
+    return write_table(snapshots(spark, folder), run_folder(spark, "tables", "hero_snapshots"))
 
 
 def hero_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,31 +71,31 @@ def hero_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def health_gains(spark: SparkSession, folder: str) -> DataFrame:
-    return heroes.health_gains(snapshot_table(spark, folder))
+    return heroes.health_gains(snapshots(spark, folder))
 
 
 def hero_basic_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    return heroes.basic_attributes(heroes.hero_snapshots(hero_feed(spark, folder)))
+    return heroes.basic_attributes(snapshots(spark, folder))
 
 
 def team_selection(spark: SparkSession, folder: str) -> DataFrame:
-    return heroes.team_selection(heroes.hero_snapshots(hero_feed(spark, folder)))
+    return heroes.team_selection(snapshots(spark, folder))
 
 
 def player_selection(spark: SparkSession, folder: str) -> DataFrame:
-    return heroes.player_selection(heroes.hero_snapshots(hero_feed(spark, folder)))
+    return heroes.player_selection(snapshots(spark, folder))
 
 
 def hero_world_position(spark: SparkSession, folder: str) -> DataFrame:
-    return heroes.world_position(heroes.hero_snapshots(hero_feed(spark, folder)))
+    return heroes.world_position(snapshots(spark, folder))
 
 
 def team_total_level(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.team_total_level(snapshot_table(spark, folder))
+    return teams.team_total_level(snapshots(spark, folder))
 
 
 def primary_attribute(spark: SparkSession, folder: str) -> DataFrame:
-    return attributes.primary_attribute(snapshot_table(spark, folder))
+    return attributes.primary_attribute(snapshots(spark, folder))
 
 
 def team_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +139,7 @@ def hero_name_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def damage_gain_interval_join(spark: SparkSession, folder: str) -> DataFrame:
-    gains = heroes.health_gains(snapshot_table(spark, folder))
+    gains = heroes.health_gains(snapshots(spark, folder))
     return combat.damage_gain_pairs(hero_damage(spark, folder), gains)
 
 
@@ -145,8 +153,8 @@ def attack_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_hero_summary(spark: SparkSession, folder: str) -> DataFrame:
-    snapshots = snapshot_table(spark, folder)
-    return combat.match_hero_summary(snapshots, heroes.health_gains(snapshots), hero_damage(spark, folder))
+    table = snapshot_table(spark, folder)
+    return combat.match_hero_summary(table, heroes.health_gains(table), hero_damage(spark, folder))
 
 
 def result_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
