@@ -21,7 +21,6 @@ from matchlens.functions.text import (
     message_text,
     token_at,
     token_count,
-    tokens,
     without_trailing_separators,
 )
 from matchlens.schemas import TRACKED_PROPERTIES
@@ -85,61 +84,58 @@ def hero_rejects(feed: DataFrame) -> DataFrame:
     return _lines(feed).filter(~_hero_valid()).select("partition", "offset", "timestamp", F.col("text").alias("value"))
 
 
-def _pair_count() -> Column:
-    """Property pairs in a message: all complete pairs for initialize, else one."""
-    n = F.col("n_tokens")
-    return F.when(F.col("action") == INITIALIZE, F.floor((n - 3) / 2).cast("int")).otherwise(F.lit(1))
-
-
-def _listed_tokens() -> Column:
-    """The token array of an initialize line; other lines need only tokens 3 and 4."""
-    return F.when(F.col("action") == INITIALIZE, tokens(F.col("line")))
+# One property/value pair of a full list; consecutive matches stay aligned
+# on pairs, and an unpaired last token never matches.
+PAIR_PATTERN = r"([^/]*)/([^/]*)(?:/|$)"
 
 
-def _pairs() -> Column:
-    count = _pair_count()
-    listed = F.col("_tokens")
+def _pair_text() -> Column:
+    """The line after its first three tokens."""
+    return F.substring(F.col("line"), F.length(F.substring_index(F.col("line"), "/", 3)) + 2, 1 << 30)
 
-    def pair(j: Column) -> Column:
-        return F.struct(
-            j.alias("pair_index"),
-            F.coalesce(F.get(listed, j * 2 + 3), _token(3)).alias("property"),
-            F.coalesce(F.get(listed, j * 2 + 4), _token(4)).alias("value"),
-        )
 
-    return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), pair))
+def _listed_pairs(messages: DataFrame) -> DataFrame:
+    """Adds the property names and values of full lists (null for single changes)."""
+    initialize = F.col("action") == INITIALIZE
+    text = _pair_text()
+    return messages.select(
+        "*",
+        F.when(initialize, F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 1)).alias("_keys"),
+        F.when(initialize, F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 2)).alias("_values"),
+    )
 
 
 def hero_property_changes(feed: DataFrame) -> DataFrame:
     """One row per property/value pair of each valid hero message, verbatim."""
-    return (
-        _hero_messages(feed)
-        .withColumn("_tokens", _listed_tokens())
-        .select("partition", "offset", "game", "name", "action", "eventTime", F.explode(_pairs()).alias("pair"))
-        .select(
-            "partition",
-            "offset",
-            F.col("pair.pair_index").alias("pair_index"),
-            "game",
-            "name",
-            "action",
-            F.col("pair.property").alias("property"),
-            F.col("pair.value").alias("value"),
-            "eventTime",
-        )
+    listed = _listed_pairs(_hero_messages(feed))
+    pairs = F.when(
+        F.col("action") == INITIALIZE, F.arrays_zip(F.col("_keys").alias("property"), F.col("_values").alias("value"))
+    ).otherwise(F.array(F.struct(_token(3).alias("property"), _token(4).alias("value"))))
+    return listed.select(
+        "partition", "offset", "game", "name", "action", "eventTime", F.posexplode(pairs).alias("pair_index", "pair")
+    ).select(
+        "partition",
+        "offset",
+        "pair_index",
+        "game",
+        "name",
+        "action",
+        F.col("pair.property").alias("property"),
+        F.col("pair.value").alias("value"),
+        "eventTime",
     )
 
 
 def _property_value(prop: str) -> str:
     """SQL for the text a message sets a property to, or null.
 
-    Full lists are searched from the end of their reversed key array, so
+    Full lists are searched from the end of their reversed name array, so
     the last pair naming the property wins.
     """
     from_end = f"array_position(_rkeys, '{prop}')"
     return (
         f"CASE WHEN action = '{INITIALIZE}' "
-        f"THEN CASE WHEN {from_end} > 0 THEN get(_tokens, (_pairs - {from_end}) * 2 + 4) END "
+        f"THEN CASE WHEN {from_end} > 0 THEN get(_values, size(_values) - {from_end}) END "
         f"ELSE CASE WHEN _t3 = '{prop}' THEN _t4 END END"
     )
 
@@ -148,22 +144,11 @@ def hero_state_changes(feed: DataFrame) -> DataFrame:
     """Per valid message, the text each tracked property is set to, else null.
 
     A property set twice in one message takes its last value.  Single
-    changes read tokens 3 and 4 directly; full lists are searched from the
-    end with native array functions, without exploding the message.
+    changes read tokens 3 and 4 directly; full lists are matched pair by
+    pair with native regular expressions, without exploding the message.
     """
-    count = _pair_count()
-    listed = F.col("_tokens")
-    keys = F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), lambda j: F.get(listed, j * 2 + 3))
-    messages = (
-        _hero_messages(feed)
-        .withColumn("_tokens", _listed_tokens())
-        .select(
-            "*",
-            F.when(count > 0, F.reverse(keys)).alias("_rkeys"),
-            count.alias("_pairs"),
-            _token(3).alias("_t3"),
-            _token(4).alias("_t4"),
-        )
+    messages = _listed_pairs(_hero_messages(feed)).select(
+        "*", F.reverse("_keys").alias("_rkeys"), _token(3).alias("_t3"), _token(4).alias("_t4")
     )
     columns = [F.expr(_property_value(prop)).alias(column) for prop, column, _ in TRACKED_PROPERTIES]
     return messages.select("game", "name", "eventTime", "partition", "offset", *columns)

@@ -58,7 +58,9 @@ def hero_updates(feed: DataFrame) -> DataFrame:
     """Per complete hero snapshot: the snapshot, previous health and any new attribute record.
 
     Property values are parsed by Spark before the state operator; the
-    state keeps the typed values between micro-batches.
+    state keeps the typed values between micro-batches.  The operator is
+    ``transformWithStateInPandas``, which another state operator (the team
+    state) may follow in the same query.
     """
     changes = hero_state_changes(feed)
     inputs = changes.select(

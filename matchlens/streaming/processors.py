@@ -24,10 +24,13 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from matchlens.schemas import MESSAGE_ORDER, POINTS, SNAPSHOT_SCHEMA, TRACKED_PROPERTIES
 
 STATE_COLUMNS = [column for _, column, _ in TRACKED_PROPERTIES]
-INT_COLUMNS = [column for _, column, kind in TRACKED_PROPERTIES if kind == "int"]
+SET_COLUMNS = [f"{column}_set" for column in STATE_COLUMNS]
+INT_COLUMNS = {column for _, column, kind in TRACKED_PROPERTIES if kind == "int"}
+HEALTH = STATE_COLUMNS.index("health")
 
 # Attributes in the order the primary attribute rule tries them.
 ATTRIBUTES = ["strength", "agility", "intellect"]
+ATTRIBUTE_COLUMNS = [STATE_COLUMNS.index(a) for a in ATTRIBUTES]
 
 HEALTH_BEFORE_FIRST = -1
 RECORD_START = 0.0
@@ -84,91 +87,91 @@ def _batch(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(list(rows), ignore_index=True).sort_values(MESSAGE_ORDER, kind="stable", ignore_index=True)
 
 
-def _first_beating(record: float, values: np.ndarray) -> int:
+def _first_beating(record: float, values: list[float]) -> int:
     for index, value in enumerate(values):
         if value > record:
             return index
     return -1
 
 
-class HeroStateProcessor(StatefulProcessor):
-    """Hero state after every message, with previous health and attribute records.
+def advance_hero(saved: tuple | None, pdf: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+    """Apply one micro-batch of a hero's messages, in order, to its saved state.
 
-    Input per message: for each tracked property ``<column>_set`` (the
-    message sets it) and ``<column>`` (its parsed value, null when
-    unparseable).  A set value replaces the state's value even when null.
+    Returns the new state and the updates to emit.  Input per message: for
+    each tracked property ``<column>_set`` (the message sets it) and
+    ``<column>`` (its parsed value, null when unparseable).  A set value
+    replaces the state's value even when null.
     """
+    n = len(pdf)
+    count = len(STATE_COLUMNS)
+    if saved:
+        known_before = np.array(saved[:count], dtype=bool)
+        value_before = np.array([np.nan if v is None else float(v) for v in saved[count : 2 * count]])
+        previous_health, record = saved[2 * count], saved[2 * count + 1]
+    else:
+        known_before = np.zeros(count, dtype=bool)
+        value_before = np.full(count, np.nan)
+        previous_health, record = None, None
+
+    # Rows by properties: which message sets each property, and to what.
+    sets = pdf[SET_COLUMNS].to_numpy(dtype=bool)
+    values = pdf[STATE_COLUMNS].to_numpy(dtype="float64", na_value=np.nan)
+    last_set = np.maximum.accumulate(np.where(sets, np.arange(n)[:, None], -1), axis=0)
+    filled = np.where(last_set >= 0, values[np.maximum(last_set, 0), np.arange(count)], value_before)
+    emitted = np.flatnonzero(~np.isnan(filled).any(axis=1))
+    snapshots = filled[emitted]
+
+    health = snapshots[:, HEALTH].astype("int64")
+    first_previous = HEALTH_BEFORE_FIRST if previous_health is None else previous_health
+    previous = np.concatenate([[first_previous], health[:-1]]) if len(emitted) else health
+
+    current = RECORD_START if record is None else float(record)
+    attributes: list[str | None] = []
+    records = np.full(len(emitted), np.nan)
+    for row, values_row in enumerate(snapshots[:, ATTRIBUTE_COLUMNS].tolist()):
+        index = _first_beating(current, values_row)
+        if index >= 0:
+            current = float(values_row[index])
+            records[row] = current
+            attributes.append(ATTRIBUTES[index])
+        else:
+            attributes.append(None)
+
+    last = filled[-1]
+    state = (
+        *[bool(k) for k in known_before | sets.any(axis=0)],
+        *[
+            None if np.isnan(v) else (int(v) if column in INT_COLUMNS else float(v))
+            for column, v in zip(STATE_COLUMNS, last)
+        ],
+        int(health[-1]) if len(emitted) else previous_health,
+        current,
+    )
+    if not len(emitted):
+        return state, pd.DataFrame(columns=HERO_UPDATE_SCHEMA.fieldNames())
+    out = {"game": pdf["game"].to_numpy()[emitted], "name": pdf["name"].to_numpy()[emitted]}
+    for position, column in enumerate(STATE_COLUMNS):
+        out[column] = snapshots[:, position].astype("int32" if column in INT_COLUMNS else "float32")
+    for column in MESSAGE_ORDER:
+        out[column] = pdf[column].to_numpy()[emitted]
+    out["previousHealth"] = previous.astype("int32")
+    out["recordAttribute"] = np.array(attributes, dtype=object)
+    out["recordValue"] = records.astype("float32")
+    return state, pd.DataFrame(out)
+
+
+class HeroStateProcessor(StatefulProcessor):
+    """Hero state after every message, with previous health and attribute records."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("hero", HERO_STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows)
-        n = len(pdf)
         saved = self.state.get() if self.state.exists() else None
-        count = len(STATE_COLUMNS)
-        known_before = list(saved[:count]) if saved else [False] * count
-        value_before = list(saved[count : 2 * count]) if saved else [None] * count
-        previous_health = saved[2 * count] if saved else None
-        record = saved[2 * count + 1] if saved else None
-
-        positions = np.arange(n)
-        filled = {}
-        complete = np.ones(n, dtype=bool)
-        for i, column in enumerate(STATE_COLUMNS):
-            sets = pdf[f"{column}_set"].to_numpy(dtype=bool)
-            values = pdf[column].to_numpy(dtype="float64", na_value=np.nan)
-            last_set = np.maximum.accumulate(np.where(sets, positions, -1))
-            before = np.nan if value_before[i] is None else float(value_before[i])
-            column_values = np.where(last_set >= 0, values[np.maximum(last_set, 0)], before)
-            known = (last_set >= 0) | known_before[i]
-            filled[column] = column_values
-            complete &= known & ~np.isnan(column_values)
-
-        emitted = np.flatnonzero(complete)
-        health = filled["health"][emitted].astype("int64")
-        previous = np.concatenate(
-            [[HEALTH_BEFORE_FIRST if previous_health is None else previous_health], health[:-1]]
-        )[: len(emitted)]
-
-        current = RECORD_START if record is None else float(record)
-        attributes: list[str | None] = []
-        records: list[float] = []
-        triples = np.column_stack([filled[a][emitted] for a in ATTRIBUTES]) if len(emitted) else np.empty((0, 3))
-        for values in triples:
-            index = _first_beating(current, values)
-            if index >= 0:
-                current = float(values[index])
-                attributes.append(ATTRIBUTES[index])
-                records.append(current)
-            else:
-                attributes.append(None)
-                records.append(np.nan)
-
-        last = n - 1
-        self.state.update(
-            (
-                *[bool(known_before[i] or pdf[f"{c}_set"].any()) for i, c in enumerate(STATE_COLUMNS)],
-                *[
-                    None if np.isnan(filled[c][last]) else (int(filled[c][last]) if c in INT_COLUMNS else float(filled[c][last]))
-                    for c in STATE_COLUMNS
-                ],
-                int(health[-1]) if len(emitted) else previous_health,
-                current,
-            )
-        )
-        if not len(emitted):
-            return
-        out = pd.DataFrame({"game": pdf["game"].to_numpy()[emitted], "name": pdf["name"].to_numpy()[emitted]})
-        for column in STATE_COLUMNS:
-            dtype = "int32" if column in INT_COLUMNS else "float32"
-            out[column] = filled[column][emitted].astype(dtype)
-        for column in MESSAGE_ORDER:
-            out[column] = pdf[column].to_numpy()[emitted]
-        out["previousHealth"] = previous.astype("int32")
-        out["recordAttribute"] = pd.Series(attributes, dtype="object")
-        out["recordValue"] = pd.Series(records, dtype="float32")
-        yield out
+        state, out = advance_hero(saved, _batch(rows))
+        self.state.update(state)
+        if len(out):
+            yield out
 
     def close(self) -> None:
         pass
