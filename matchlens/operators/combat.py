@@ -196,6 +196,7 @@ def late_damage_rows(hero_damage: DataFrame, delay_seconds: int = WATERMARK_DELA
         order=["offset"],
         bucket=F.floor(F.col("offset") / OFFSET_BUCKET).cast("long"),
         specs=[Running("_latest", "max", F.col("combatTime"), include_current=False)],
+        materialize=False,
     )
     watermark = F.col("_latest") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
     return seen.filter(F.col("combatTime") < watermark).select(

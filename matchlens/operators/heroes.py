@@ -51,6 +51,7 @@ def snapshot_states(feed: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
         order=MESSAGE_ORDER,
         bucket=time_bucket(F.col("eventTime"), bucket_seconds),
         specs=[Running(column, "last", _parsed(column, kind)) for _, column, kind in TRACKED_PROPERTIES],
+        materialize=False,
     )
     typed = [F.col(column)["v"].alias(column) for column in STATE_COLUMNS]
     return filled.select("game", "name", *typed, "eventTime", "partition", "offset", BUCKET)
@@ -68,11 +69,14 @@ def hero_snapshots(
     return snapshots if keep_bucket else snapshots.select(*SNAPSHOT_COLUMNS)
 
 
-def health_gains(snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def health_gains(
+    snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, materialize: bool = True
+) -> DataFrame:
     """Health increases between consecutive snapshots of each hero.
 
     The health before a hero's first snapshot counts as -1, and every
-    snapshot, drops included, becomes the next previous value.
+    snapshot, drops included, becomes the next previous value.  Pass
+    ``materialize=False`` when ``snapshots`` is a written table.
     """
     with_previous = running(
         snapshots,
@@ -80,6 +84,7 @@ def health_gains(snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
         order=MESSAGE_ORDER,
         bucket=time_bucket(F.col("eventTime"), bucket_seconds),
         specs=[Running("_previous", "last", F.col("health"), include_current=False)],
+        materialize=materialize,
     )
     change = F.col("health") - F.coalesce(F.col("_previous"), F.lit(HEALTH_BEFORE_FIRST))
     return (

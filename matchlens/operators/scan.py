@@ -12,9 +12,12 @@ large share of all rows.  Here each key's rows are cut into time buckets:
 3. a window over (key, bucket) combines the rows of the bucket with that
    carry-in.
 
-Tasks are bounded by a bucket's rows, not a key's rows.  The rows are
-shuffled once, on (key, bucket); the summary branch reuses that exchange,
-and a second scan over the same keys and bucket needs no new exchange.
+Tasks are bounded by a bucket's rows, not a key's rows.  Rows that are
+costly to produce, such as the output of an earlier scan, are written once
+as a table in the shared folder, so both branches read them without
+recomputing them; chains of scans never recompute earlier ones.  Whole
+rows are shuffled once, on (key, bucket); bucket summaries are combined
+map-side before their own small shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlens.session import run_folder
+from matchlens.sources.sinks import write_table
+
 BUCKET = "_bucket"
 
 DEFAULT_BUCKET_SECONDS = 900
@@ -64,27 +70,33 @@ def running(
     bucket: Column,
     specs: list[Running],
     *,
-    shuffle: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add one column per spec holding its running value in ``order`` within ``keys``.
 
-    A spec named like an existing column replaces it.
+    A spec named like an existing column replaces it.  With
+    ``materialize`` the rows are written once before both branches read
+    them; pass false only when ``df`` is cheap to compute twice, such as
+    a decoded table scan.
 
     ``bucket`` must not decrease along ``order`` within a key (a time
     bucket of the leading order column).  Key columns must not be null.
     The result keeps a ``_bucket`` column and is hash-partitioned on
-    (keys, _bucket); pass ``shuffle=False`` when ``df`` already is, with
-    its ``_bucket`` column, to skip the exchange.
+    (keys, _bucket).  Bucket summaries are combined map-side, so only the
+    rows' own shuffle, on (keys, _bucket), moves whole rows.
     """
     sources = [f"_src{i}" for i in range(len(specs))]
     carries = [f"_carry{i}" for i in range(len(specs))]
     rows = df if BUCKET in df.columns else df.withColumn(BUCKET, bucket)
     rows = rows.select("*", *[spec.source.alias(src) for spec, src in zip(specs, sources)])
-    if shuffle:
-        # Stating the join keys' not-null constraint here keeps both branches
-        # identical, so the summary branch reuses the row exchange.
-        rows = rows.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in [*keys, BUCKET]]))
-        rows = rows.repartition(*keys, BUCKET)
+    rows = rows.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in [*keys, BUCKET]]))
+    if materialize:
+        # The rows feed two branches (bucket summaries and the final
+        # windows), which would otherwise each compute them from the
+        # source.  Writing them once as a table in the shared folder
+        # computes them once, cuts the lineage there, and lets the summary
+        # branch read only its own columns.
+        rows = write_table(rows, run_folder(rows.sparkSession, "scans"))
 
     # Expressions are written as SQL text: one call per column keeps plan
     # building cheap when there are many running values.

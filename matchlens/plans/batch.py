@@ -37,11 +37,7 @@ def hero_damage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Hero snapshots as a plan, for jobs that read them once.
-
-    Scans over them repartition first, so both branches of a scan share
-    one exchange and the snapshots are computed once.
-    """
+    """Hero snapshots as a plan; scans over them write their input once before reading it twice."""
     return heroes.hero_snapshots(hero_feed(spark, folder))
 
 
@@ -99,7 +95,7 @@ def primary_attribute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.team_positions(snapshot_table(spark, folder))
+    return teams.team_positions(snapshot_table(spark, folder), materialize=False)
 
 
 def team_polar_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +150,8 @@ def attack_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_hero_summary(spark: SparkSession, folder: str) -> DataFrame:
     table = snapshot_table(spark, folder)
-    return combat.match_hero_summary(table, heroes.health_gains(table), hero_damage(spark, folder))
+    gains = heroes.health_gains(table, materialize=False)
+    return combat.match_hero_summary(table, gains, hero_damage(spark, folder))
 
 
 def result_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
