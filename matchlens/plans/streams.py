@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -185,8 +186,8 @@ def merge_latest(spark: SparkSession, snapshots: DataFrame, table: str, buckets:
         return
     try:
         current = spark.read.parquet(table).filter(F.col("bucket").isin(touched))
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         current = updates.limit(0)
     merged = latest_snapshots(current.select(*SNAPSHOT_COLUMNS).unionByName(updates.select(*SNAPSHOT_COLUMNS)))
