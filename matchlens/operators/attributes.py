@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 from matchlens.operators.scan import BUCKET, DEFAULT_BUCKET_SECONDS, time_bucket
 from matchlens.schemas import MESSAGE_ORDER
+from matchlens.session import run_folder
+from matchlens.sources.sinks import write_table
 
 HERO_KEY = ["game", "name"]
 
@@ -162,15 +164,21 @@ def _emitting(batches):
         )
 
 
-def primary_attribute(snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def primary_attribute(
+    snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, materialize: bool = True
+) -> DataFrame:
     """New primary attribute records per (game, name), one row per record set.
 
     Each step streams through partitions sorted by hero and time, so no
-    group is ever gathered whole.
+    group is ever gathered whole.  The snapshots are read by two steps;
+    unless ``materialize`` is false (``snapshots`` is a written table) the
+    needed columns are written once to the shared folder first.
     """
     rows = snapshots.select(*HERO_KEY, *ATTRIBUTES, *MESSAGE_ORDER).withColumn(
         BUCKET, time_bucket(F.col("eventTime"), bucket_seconds)
     )
+    if materialize:
+        rows = write_table(rows, run_folder(rows.sparkSession, "scans"))
     rows = rows.repartition(*HERO_KEY, BUCKET)
     summaries = rows.sortWithinPartitions(*HERO_KEY, BUCKET, *MESSAGE_ORDER).mapInPandas(_summaries, SUMMARY_SCHEMA)
     entries = (
