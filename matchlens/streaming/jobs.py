@@ -206,3 +206,15 @@ def batch_folder(folder: str, batch_id: int) -> str:
 def replace_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch into its own folder, replacing a partial earlier attempt."""
     rows.write.mode("overwrite").parquet(batch_folder(folder, batch_id))
+
+
+def to_console(rows: DataFrame, folders: StreamFolders, mode: str = "append", rows_per_batch: int = 100, **trigger) -> StreamingQuery:
+    """Start printing each micro-batch, untruncated, for a look at a running job."""
+    writer = (
+        rows.writeStream.format("console")
+        .option("numRows", rows_per_batch)
+        .option("truncate", False)
+        .option("checkpointLocation", folders.checkpoint)
+        .outputMode(mode)
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

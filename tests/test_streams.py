@@ -101,3 +101,47 @@ def test_snapshot_stream_resumes_after_restart(spark):
     table = batch.hero_snapshots(spark, data_folder(SCALE)).toPandas()
     assert 0 < first < len(table)
     assert_same_rows(resumed, table, list(table.columns))
+
+
+def _damage_files(folder: str, hits: list[tuple[int, int]]) -> None:
+    """One parquet file per micro-batch of made-up hero damage: (value, seconds)."""
+    import pyarrow as pa
+    from datetime import datetime, timedelta, timezone
+
+    start = datetime(2026, 5, 2, 0, 0, tzinfo=timezone.utc)
+    for index, (value, seconds) in enumerate(hits):
+        table = pa.table(
+            {
+                "key": pa.array([None], pa.binary()),
+                "value": pa.array([f"1/damage/npc_dota_hero_axe/x/{value}".encode()], pa.binary()),
+                "topic": ["combatlog"],
+                "partition": pa.array([0], pa.int32()),
+                "offset": pa.array([index], pa.int64()),
+                "timestamp": pa.array([start + timedelta(seconds=seconds)], pa.timestamp("us", tz="UTC")),
+                "timestampType": pa.array([0], pa.int32()),
+            }
+        )
+        pq.write_table(table, os.path.join(folder, f"part-{index}.parquet"))
+
+
+@pytest.mark.parametrize("hits,first_hour", [([(1, 0), (2, 9000), (4, 9001), (8, 5)], 1.0), ([(1, 0), (2, 9000), (8, 5)], 9.0)])
+def test_late_rows_behind_the_watermark(spark, hits, first_hour):
+    """A late row in the batch right after the watermark jumps still counts; one batch later it is dropped."""
+    from matchlens.operators import combat, decode
+
+    incoming = tempfile.mkdtemp(prefix="late-")
+    _damage_files(incoming, hits)
+    feed = read_topic_stream(spark, incoming, max_files_per_trigger=1)
+    hits_stream = combat.hero_damage_events(decode.decode_combat(feed)).withWatermark("combatTime", "2 minutes")
+    totals = combat.damage_tumbling_window(hits_stream)
+    run = jobs.StreamFolders.new(spark, "late_rows_test")
+    jobs.finish(jobs.table_to_folder(totals, run))
+    rows = spark.read.parquet(run.output).orderBy("window_start").collect()
+    assert rows[0]["damageTotal"] == first_hour
+
+
+def test_console_sink_prints_batches(spark):
+    run = jobs.StreamFolders.new(spark, "console_test")
+    incoming = tempfile.mkdtemp(prefix="console-")
+    _damage_files(incoming, [(1, 0)])
+    jobs.finish(jobs.to_console(read_topic_stream(spark, incoming), run))
