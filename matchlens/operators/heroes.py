@@ -20,7 +20,7 @@ from matchlens.schemas import MESSAGE_ORDER, SNAPSHOT_COLUMNS, STATE_COLUMNS, TR
 
 HERO_KEY = ["game", "name"]
 
-# The team and player the reference selections fix.
+# The team (2, Radiant) and the player id that the selections keep.
 RADIANT_TEAM = 2
 FIRST_PLAYER = 0
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table jobs return.
+"""SQL (DuckDB dialect) stating the expected result of each table job.
 
 Each constant is a complete query over the tables registered as views
 under their own names (``hero_feed``, ``combat_feed``, ``result_feed``,

@@ -1,11 +1,11 @@
-"""Each table job against its reference SQL, on the small and the odd tables."""
+"""Each table job against the SQL of its expected result, on the small and the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from matchlens.plans import batch
-from matchlens.plans import reference_sql as sql
+from matchlens.plans import expected_sql as sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_folder
 
@@ -40,10 +40,10 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, name, scale):
-    job, reference = CASES[name]
+def test_matches_expected_sql(spark, duck, name, scale):
+    job, statement = CASES[name]
     folder = data_folder(scale)
     actual = job(spark, folder).toPandas()
-    expected = duck(folder).sql(reference).df()
+    expected = duck(folder).sql(statement).df()
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected, list(actual.columns))
