@@ -145,3 +145,21 @@ def test_console_sink_prints_batches(spark):
     incoming = tempfile.mkdtemp(prefix="console-")
     _damage_files(incoming, [(1, 0)])
     jobs.finish(jobs.to_console(read_topic_stream(spark, incoming), run))
+
+
+def test_team_stream_over_many_micro_batches(spark):
+    """The topic replayed in time order, one file per micro-batch, gives the table's team totals."""
+    source = os.path.join(data_folder(SCALE), "hero_feed.parquet")
+    incoming = tempfile.mkdtemp(prefix="hero-batches-")
+    records = pq.read_table(source).sort_by([("timestamp", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
+    pieces = 6
+    size = -(-records.num_rows // pieces)
+    for index in range(pieces):
+        pq.write_table(records.slice(index * size, size), os.path.join(incoming, f"part-{index}.parquet"))
+    updates = jobs.hero_updates(read_topic_stream(spark, incoming, max_files_per_trigger=1))
+    run = jobs.StreamFolders.new(spark, "many_batches_test")
+    query = jobs.finish(jobs.table_to_folder(jobs.team_levels_of(jobs.team_updates(updates)), run))
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == pieces
+    streamed = spark.read.parquet(run.output).toPandas()
+    table = batch.team_total_level(spark, data_folder(SCALE)).toPandas()
+    assert_same_rows(streamed, table, list(table.columns))
