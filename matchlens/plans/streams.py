@@ -28,8 +28,10 @@ from matchlens.streaming.jobs import StreamFolders
 # Hash buckets of the hero state table; a micro-batch rewrites only the buckets it touches.
 STATE_TABLE_BUCKETS = 64
 
-# How long the benchmark run may take at most, in seconds.
+# How long the benchmark run may take at most, in seconds, and how many
+# micro-batch progress reports it keeps.
 BENCHMARK_SECONDS = 600
+PROGRESS_RETENTION = 1_000_000
 
 
 def hero_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,8 +235,15 @@ def stream_benchmark_run(spark: SparkSession, folder: str, seconds: int = BENCHM
     """
     run = StreamFolders.new(spark, "stream_benchmark")
     rows = _attack_efficiency_rows(spark, folder)
-    started = int(time.time() * 1000)
-    query = jobs.output_records_to_folder(rows, run)
+    # Keep every micro-batch's progress of this run, not only the latest hundred.
+    retention = "spark.sql.streaming.numRecentProgressUpdates"
+    kept = spark.conf.get(retention)
+    spark.conf.set(retention, str(PROGRESS_RETENTION))
+    try:
+        started = int(time.time() * 1000)
+        query = jobs.output_records_to_folder(rows, run)
+    finally:
+        spark.conf.set(retention, kept)
     if not query.awaitTermination(seconds):
         query.stop()
     ended = int(time.time() * 1000)
