@@ -16,10 +16,12 @@ from matchlens.llm import (
     chat,
     decontamination,
     language,
+    near_duplicates,
     packing,
     personal_data,
     quality_classifier,
     quality_rules,
+    repeated_text,
     tokens,
 )
 
@@ -122,3 +124,22 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_report(messages: DataFrame) -> DataFrame:
     """Formatted conversations, as digests of what can be read back from them."""
     return chat.conversation_digests(chat.format_conversations(messages))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once strings that occur more than once are cut out."""
+    found = repeated_text.without_repeated_text(table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.octet_length("cut.kept").cast("long")
+    removed = F.expr("aggregate(cut.removed, 0L, (n, r) -> n + r.end - r.start)")
+    return found.select(
+        "doc_id",
+        (kept + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("cut.removed").cast("long").alias("n_spans"),
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
+    )

@@ -79,6 +79,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors from which ``(sums[b] - sums[a]) * factors[a]`` is one number per content of bytes a to b."""
+    up, down = _power_tables(len(data) + 1)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * up[: len(data)])]), down
+
+
 def mix(codes: np.ndarray) -> np.ndarray:
     """Spread every bit of each code over all 64 bits."""
     codes = (codes ^ (codes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -100,8 +106,7 @@ class Words:
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         edges = np.concatenate([[0], edges]) if inside[0] else edges
         self.starts, self.ends = edges[::2], edges[1::2]
-        up, down = _power_tables(len(self.data) + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[self.data] * up[: len(self.data)])])
+        sums, down = prefix_sums(self.data)
         codes = (sums[self.ends] - sums[self.starts]) * down[self.starts]
         self.codes = mix(codes + (self.ends - self.starts).astype(np.uint64))
         self.offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in block])])

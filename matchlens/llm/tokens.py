@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import string
+from array import array
+from unicodedata import is_normalized
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from matchlens.llm.texts import small_batches, text_udf
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+SIGNS = string.punctuation
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
@@ -21,29 +25,64 @@ def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and never joins across it.
+    """Encodes texts with a tokenizer that drops white space and letter case and never joins letters to signs.
 
-    Each distinct word is encoded once and remembered, up to a bounded number
-    of words; the ids of a text are those of its words in order.  Special
-    tokens written in a text count as such, as the tokenizer itself does.
+    Words are the pieces between spaces.  Letters followed by signs are
+    encoded apart, in lower case, so that few distinct strings reach the
+    tokenizer, and each only once while it is remembered.  The ids of a text
+    are those of its words in order.  Special tokens written in a text count
+    as such, as the tokenizer itself does.
     """
 
-    REMEMBERED = 300_000
+    REMEMBERED = 800_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        # For lower-case letters, which need no normalising and no splitting.
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > self.REMEMBERED:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        try:
+            return b"".join(map(self.words.__getitem__, words))
+        except KeyError:
+            if len(self.words) > self.REMEMBERED:
+                self.words, self.parts = {}, {"": b""}
+            self.learn(list(set(words).difference(self.words)))
+            return b"".join(map(self.words.__getitem__, words))
+
+    def learn(self, words: list[str]) -> None:
+        plain, mixed, split = set(), set(), []
+        known = self.parts
+        for word in words:
+            letters = word.rstrip(SIGNS)
+            if letters.isalpha() and (letters.isascii() or self.is_plain(letters)):
+                letters = letters.lower()
+                signs = word[len(letters) :]
+                if letters not in known:
+                    plain.add(letters)
+            else:
+                letters, signs = word, ""
+                mixed.add(word)
+            if signs not in known:
+                mixed.add(signs)
+            split.append((letters, signs))
+        for encoder, new in ((self.letters, list(plain)), (self.tokenizer, list(mixed))):
+            for part, found in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)):
+                known[part] = array("I", found.ids).tobytes()
+        for word, (letters, signs) in zip(words, split):
+            self.words[word] = known[letters] + known[signs]
+
+    @staticmethod
+    def is_plain(letters: str) -> bool:
+        """Whether lower case and composition leave as many letters, each by itself."""
+        low = letters.lower()
+        return "\u03a3" not in letters and len(low) == len(letters) and low.isalpha() and is_normalized("NFC", letters)
 
 
 def with_token_counts(docs: DataFrame, text: str = "text", name: str = "n_tokens", tokenizer: str | None = None) -> DataFrame:
