@@ -3,31 +3,36 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 26
+CHUNK = 1 << 16
 
 
 def bit_filter(codes: DataFrame) -> Broadcast:
     """The broadcast table of a one-column DataFrame of longs.
 
-    It takes 8 MB for any number of codes: the more there are, the more
+    It takes 8 MB, here and on the way, for any number of codes: the more there are, the more
     others pass as well, but none of the codes is ever missed.
     """
-    words = (
-        codes.toDF("code")
-        .select(F.expr(f"pmod(code, {BITS})").alias("slot"))
-        .groupBy(F.expr("slot DIV 32").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 AS int)))").alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(BITS // 32, np.uint32)
-    table[words.word.to_numpy()] = words.bits.to_numpy().astype(np.uint32)
+
+    def bits(key: tuple, slots: pa.Table) -> pa.Table:
+        marked = np.zeros(CHUNK, bool)
+        marked[slots["slot"].to_numpy() % CHUNK] = True
+        return pa.table({"chunk": [key[0]], "bits": pa.array([np.packbits(marked, bitorder="little").tobytes()], pa.binary())})
+
+    slots = codes.toDF("code").select(F.expr(f"pmod(code, {BITS})").alias("slot")).distinct()
+    chunks = slots.groupBy(F.expr(f"slot DIV {CHUNK}").alias("chunk")).applyInArrow(bits, "chunk long, bits binary")
+    table = np.zeros((BITS // CHUNK, CHUNK // 8), np.uint8)
+    for chunk in chunks.collect():
+        table[chunk.chunk] = np.frombuffer(chunk.bits, np.uint8)
+    table = table.ravel()
     return codes.sparkSession.sparkContext.broadcast(table)
 
 
 def may_contain(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     slots = codes.astype(np.uint64) % np.uint64(BITS)
-    return (table[slots // np.uint64(32)] >> (slots % np.uint64(32)).astype(np.uint32)) & 1 == 1
+    return (table[slots // np.uint64(8)] >> (slots % np.uint64(8)).astype(np.uint8)) & 1 == 1
