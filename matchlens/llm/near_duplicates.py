@@ -32,9 +32,9 @@ NGRAM_WORDS = 5
 PERCENT = 75
 
 # Text bytes, and n-grams, that one fragment stands for.
-FRAGMENT_BYTES = 16 << 20
-FRAGMENT_NGRAMS = 2_000_000
-BUFFER_NGRAMS = 1_000_000
+FRAGMENT_BYTES = 8 << 20
+FRAGMENT_NGRAMS = 1_000_000
+BUFFER_NGRAMS = 500_000
 
 
 def ngram_sets(block: list[bytes], size: int = NGRAM_WORDS) -> list[np.ndarray]:

@@ -65,9 +65,9 @@ def features(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def learn_weights(labelled: DataFrame, bad: Column, text: str = "text") -> np.ndarray:
     """Log-odds of each feature between bad and good documents; the last number is that of a document.
 
-    A weight is shrunk to zero as far as three standard errors explain it.
-    Words only ever speak against a document, or enough ordinary words would
-    make up for any number of bad ones in a long text.
+    A weight is what remains of it after three standard errors, if anything.
+    Words count only if they speak clearly against a document: long texts
+    have many ordinary words, whose small weights would add up either way.
     What reaches the driver is two counts per feature seen.
     """
     small_batches(labelled.sparkSession)
@@ -97,9 +97,9 @@ def learn_weights(labelled: DataFrame, bad: Column, text: str = "text") -> np.nd
     counts[0, rows.feature], counts[1, rows.feature] = rows.good, rows.bad
     good, bad_ = counts + 0.5
     weights = np.log(bad_ / bad_[-1]) - np.log(good / good[-1])
-    noise = 1 / bad_ + 1 / good
-    weights *= np.maximum(0, 1 - 9 * noise / np.maximum(weights**2, 1e-9))
-    weights[:WORD_FEATURES] = np.maximum(0, weights[:WORD_FEATURES])
+    doubt = 3 * np.sqrt(1 / bad_ + 1 / good)
+    weights = np.sign(weights) * np.maximum(0, np.abs(weights) - doubt)
+    weights[:WORD_FEATURES][weights[:WORD_FEATURES] < 1] = 0
     weights[-1] = np.log(bad_[-1] / good[-1])
     return weights.astype(np.float32)
 
@@ -139,7 +139,7 @@ def site_posteriors(scored: DataFrame, site: str, section: str, evidence: str =
 
 
 def with_quality(
-    docs: DataFrame, weights: np.ndarray, site: str = "source", section: str = "lang", text: str = "text", limit: float = 1.0
+    docs: DataFrame, weights: np.ndarray, site: str = "source", section: str = "lang", text: str = "text", limit: float = 0.5
 ) -> DataFrame:
     """Each row with ``evidence``, ``site_shift``, their sum ``bad_odds`` and ``kept`` (log-odds up to ``limit``).
 
@@ -157,8 +157,8 @@ def with_quality(
     return judged.withColumn("bad_odds", F.expr("evidence + site_shift")).withColumn("kept", F.col("bad_odds") <= limit)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, rows: int) -> DataFrame:
-    """Documents with their labels, for at most ``rows`` labels drawn by a hash of their key."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, rows: int, text: str = "text") -> DataFrame:
+    """Different texts with a label, for at most ``rows`` labels drawn by a hash of their key."""
     drawn = labels.dropna(subset=[key]).orderBy(F.xxhash64(key), key).limit(rows)
     columns = [c for c in labels.columns if c != key]
-    return without(docs, *columns).join(F.broadcast(drawn), key)
+    return without(docs, *columns).join(F.broadcast(drawn), key).dropDuplicates([text])

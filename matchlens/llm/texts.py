@@ -1,7 +1,7 @@
 """Whole texts inside tasks: bounded blocks, words as 64-bit codes, shingles.
 
 Operators ship only the text column to Python, as Arrow arrays, and work on
-blocks of about a megabyte at a time, so memory follows the longest text and
+blocks of a quarter of a megabyte at a time, so memory follows the longest text and
 not the number of rows in a batch.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 ROWS_PER_BATCH = "1000"
 
 # Word characters, as tables over the bytes of UTF-8 text.
