@@ -9,8 +9,8 @@ without losing a link:
 2. A set can only be linked if enough of its n-grams occur elsewhere, which
    a first pass over the fragments counts.
 3. Two linked sets share one of their rarest n-grams.  Such pairs are first
-   tried against one set per n-gram, then between the components found, so
-   a group of many near copies never lists all its pairs.
+   tried for one likely partner of each set, then between the components
+   found, so a group of many near copies does not list all its pairs.
 """
 
 from __future__ import annotations
@@ -31,9 +31,12 @@ from matchlens.sources.sinks import write_table
 NGRAM_WORDS = 5
 PERCENT = 75
 
-# Text bytes, and n-grams, that one fragment stands for.
+# Fragments of the exact join, n-grams per share of its pairs, and text bytes
+# for each fragment of the first pass.
+FRAGMENTS = 8
 FRAGMENT_BYTES = 8 << 20
-FRAGMENT_NGRAMS = 1_000_000
+SHARE_NGRAMS = 8_000_000
+PARTNERS_AT_ONCE = 64
 BUFFER_NGRAMS = 500_000
 
 
@@ -84,20 +87,27 @@ FRAGMENT_KIND = pa.schema([("fragment", pa.int32()), ("sets", pa.binary()), ("co
 
 
 def fragment_rows(fragments: int, kind: str) -> Callable:
-    """Buffers (name, set) pairs and cuts them into fragment rows."""
+    """Buffers (share, name, set) triples and cuts the sets of each share into fragment rows."""
 
-    def run(named_sets: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
+    def rows(held: dict[int, dict[int, np.ndarray]]) -> pa.RecordBatch:
+        found = []
+        for share, sets in held.items():
+            for row in cut(list(sets.values()), list(sets), fragments, kind):
+                found.append(row | {"fragment": share * fragments + row["fragment"]})
+        return pa.RecordBatch.from_pylist(found, FRAGMENT_KIND)
+
+    def run(named_sets: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, dict[int, np.ndarray]] = {}
         size = 0
-        for name, codes in named_sets:
-            if len(codes) and name not in held:
-                held[name] = codes
+        for share, name, codes in named_sets:
+            if len(codes) and name not in (sets := held.setdefault(share, {})):
+                sets[name] = codes
                 size += len(codes)
             if size >= BUFFER_NGRAMS:
-                yield pa.RecordBatch.from_pylist(list(cut(list(held.values()), list(held), fragments, kind)), FRAGMENT_KIND)
+                yield rows(held)
                 held, size = {}, 0
-        if held:
-            yield pa.RecordBatch.from_pylist(list(cut(list(held.values()), list(held), fragments, kind)), FRAGMENT_KIND)
+        if size:
+            yield rows(held)
 
     return run
 
@@ -112,7 +122,7 @@ def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = (codes for batch in batches for block in blocks(batch.column(0)) for codes in ngram_sets(block))
-        yield from cutter((set_id(codes), codes) for codes in sets)
+        yield from cutter((0, set_id(codes), codes) for codes in sets)
 
     def count(rows: pa.Table) -> pa.Table:
         names, counts, codes = joined(rows, "sets", "<i8"), joined(rows, "counts", "<i4"), joined(rows, "codes", "<u4")
@@ -131,25 +141,33 @@ def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
     return docs.mapInArrow(run, FRAGMENT).groupBy("fragment").applyInArrow(count, "set_id long, repeated int")
 
 
-def overlaps(sets: DataFrame, pairs: DataFrame, fragments: int) -> DataFrame:
+def overlaps(sets: DataFrame, pairs: DataFrame, shares: int) -> DataFrame:
     """The number of n-grams that the sets of each pair share (``a, b, shared``).
 
-    Every fragment counts its own part for all pairs; the parts are summed.
+    Every fragment counts its own part of each pair, and the parts are
+    summed.  Pairs are dealt into ``shares`` by their first set, so that work
+    stays even where one set is the partner of very many.
     """
-    cutter = fragment_rows(fragments, "<u8")
-    partners = pairs.groupBy("a").agg(F.collect_set("b").alias("partners"))
-    cuts = sets.select("set_id", "codes").mapInArrow(
-        lambda batches: cutter(
-            (name, np.frombuffer(codes, "<u8"))
-            for batch in batches
-            for name, codes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-        ),
-        FRAGMENT,
+    cutter = fragment_rows(FRAGMENTS, "<u8")
+    dealt = pairs.select("a", "b", F.expr(f"cast(pmod(xxhash64(a), {shares}) AS int)").alias("share"))
+    needed = dealt.selectExpr("a AS set_id", "share").union(dealt.select("b", "share")).distinct()
+    cuts = (
+        sets.join(needed, "set_id")
+        .select("share", "set_id", "codes")
+        .mapInArrow(
+            lambda batches: cutter(
+                (share, name, np.frombuffer(codes, "<u8"))
+                for batch in batches
+                for share, name, codes in zip(*[column.to_pylist() for column in batch.columns])
+            ),
+            FRAGMENT,
+        )
     )
     listed = (
-        partners.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))))
-        .groupBy("fragment", F.expr("pmod(xxhash64(a), 64)").alias("part"))
-        .agg(F.collect_list(F.struct("a", "partners")).alias("pairs"))
+        dealt.groupBy("share", "a")
+        .agg(F.collect_set("b").alias("partners"))
+        .withColumn("fragment", F.explode(F.sequence(F.expr(f"share * {FRAGMENTS}"), F.expr(f"share * {FRAGMENTS} + {FRAGMENTS - 1}"))))
+        .select("fragment", "a", "partners")
     )
 
     def count(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -158,20 +176,21 @@ def overlaps(sets: DataFrame, pairs: DataFrame, fragments: int) -> DataFrame:
         ends = np.cumsum(counts)
         every = np.sort(mix(codes + mix(np.repeat(names, counts).astype(np.uint64))))
         found = {"a": [], "b": [], "shared": []}
-        for rows in right["pairs"].to_pylist():
-            for row in rows:
-                k = np.searchsorted(names, row["a"], sorter=order)
-                if k == len(names) or names[order[k]] != row["a"]:
-                    continue
-                k = order[k]
-                own = codes[ends[k] - counts[k] : ends[k]]
-                others = mix(np.array(row["partners"], np.int64).astype(np.uint64))
-                wanted = mix(own[None, :] + others[:, None])
+        for name, partners in zip(right["a"].to_pylist(), right["partners"].to_pylist()):
+            k = np.searchsorted(names, name, sorter=order)
+            if k == len(names) or names[order[k]] != name:
+                continue
+            k = order[k]
+            own = codes[ends[k] - counts[k] : ends[k]]
+            for begin in range(0, len(partners), PARTNERS_AT_ONCE):
+                others = np.array(partners[begin : begin + PARTNERS_AT_ONCE], np.int64)
+                wanted = mix(own[None, :] + mix(others.astype(np.uint64))[:, None])
                 at = np.minimum(np.searchsorted(every, wanted), len(every) - 1)
                 shared = (every[at] == wanted).sum(axis=1)
-                found["a"] += [row["a"]] * len(others)
-                found["b"] += row["partners"]
-                found["shared"] += shared.tolist()
+                some = shared > 0
+                found["a"] += [name] * int(some.sum())
+                found["b"] += others[some].tolist()
+                found["shared"] += shared[some].tolist()
         return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
 
     parts = cuts.groupBy("fragment").cogroup(listed.groupBy("fragment")).applyInArrow(count, "a long, b long, shared long")
@@ -265,7 +284,7 @@ def _sets_of(docs: DataFrame, key: str, linkable: DataFrame) -> DataFrame:
 def _linked(sets: DataFrame, percent: int) -> DataFrame | None:
     """The component of every linked set, as ``node, root``; None if no two are linked."""
     spark = sets.sparkSession
-    fragments = 1 + sets.agg(F.sum("n")).first()[0] // FRAGMENT_NGRAMS
+    shares = 1 + sets.agg(F.sum("n")).first()[0] // SHARE_NGRAMS
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,15 +297,19 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame | None:
     # The rarest n-grams of a set, of which a linked set must have one.  Those
     # found nowhere else come first in that order and need no row.
     ranked = ngrams.join(frequency, "code").selectExpr(
-        "set_id", "n", "code", "row_number() OVER (PARTITION BY set_id ORDER BY sets DESC, code) AS from_end"
+        "set_id",
+        "n",
+        "code",
+        "row_number() OVER (PARTITION BY set_id ORDER BY sets DESC, code) AS from_end",
+        "sum(sets) OVER (PARTITION BY set_id) / n AS centrality",
     )
     rare = write_table(
-        ranked.filter(f"from_end >= ceil({percent} * n / 100)").select("set_id", "n", "code").distinct(),
+        ranked.filter(f"from_end >= ceil({percent} * n / 100)").select("set_id", "n", "code", "centrality").distinct(),
         run_folder(spark, "tables", "rare_ngrams"),
     )
     similar_size = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
     links, roots = None, None
-    for attempt in ("least", "greatest", "all"):
+    for attempt in ("central", "other", "all"):
         placed = rare
         if roots is not None:
             placed = rare.join(roots, F.col("set_id") == F.col("node"), "left").drop("node")
@@ -299,24 +322,29 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame | None:
             others = placed.selectExpr("code", "set_id AS other", "n AS other_n", "root AS other_root")
             candidates = placed.join(others, "code").filter("set_id < other")
         else:
-            # One set for each n-gram and range of sizes that could be similar.
+            # One set for each n-gram and range of sizes that could be similar:
+            # first the one most like all others, such as the original of
+            # many altered copies, then any other.
             size_class = F.expr(f"cast(floor(ln(n) / ln(100 / {percent})) AS int)")
-            pick = F.min if attempt == "least" else F.max
+            rank = F.col("centrality") if attempt == "central" else F.xxhash64("set_id")
             placed = placed.withColumn("size_class", size_class)
-            leader = placed.groupBy("code", "size_class").agg(pick(F.struct("set_id", "n", "root")).alias("leader"))
+            leader = placed.groupBy("code", "size_class").agg(F.max(F.struct(rank.alias("rank"), "set_id", "n", "root")).alias("leader"))
             candidates = placed.join(leader, ["code", "size_class"]).selectExpr(
                 "set_id", "n", "root", "leader.set_id AS other", "leader.n AS other_n", "leader.root AS other_root"
             )
-        pairs = (
-            candidates.filter(f"root <> other_root AND {similar_size}")
-            .selectExpr("set_id AS a", "other AS b", "n", "other_n")
-            .distinct()
-            .checkpoint()
-        )
+        candidates = candidates.filter(f"root <> other_root AND {similar_size}")
+        if attempt == "all":
+            pairs = candidates.select("set_id", "other", "n", "other_n").distinct()
+        else:
+            # Of these, the one with which a set shares most of its rare n-grams.
+            shared = candidates.groupBy("set_id", "n", "other", "other_n").agg(F.count("*").alias("times"))
+            best = shared.groupBy("set_id", "n").agg(F.max(F.struct("times", "other", "other_n")).alias("best"))
+            pairs = best.select("set_id", "best.other", "n", "best.other_n")
+        pairs = pairs.toDF("a", "b", "n", "other_n").checkpoint()
         if pairs.isEmpty():
             continue
         found = (
-            overlaps(sets, pairs, fragments)
+            overlaps(sets, pairs, shares)
             .join(pairs, ["a", "b"])
             .filter(f"100 * shared >= {percent} * (n + other_n - shared)")
             .select("a", "b")
