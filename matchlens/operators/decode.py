@@ -91,7 +91,7 @@ PAIR_PATTERN = r"([^/]*)/([^/]*)(?:/|$)"
 
 def _pair_text() -> Column:
     """The line after its first three tokens."""
-    return F.substring(F.col("line"), F.length(F.substring_index(F.col("line"), "/", 3)) + 2, 1 << 30)
+    return F.expr("substring(line, length(substring_index(line, '/', 3)) + 2)")
 
 
 def _listed_pairs(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ XML parser over each Arrow batch, and Spark does the rest.
 
 from __future__ import annotations
 
-import xml.etree.ElementTree as ElementTree
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,21 +25,43 @@ PRODUCT = "Product"
 LANGUAGE_ATTRIBUTE = "language"
 
 
+class LanguageReader:
+    """Listens to a parser's events and remembers only what the latest candidate said."""
+
+    def __init__(self):
+        self.stated = False
+        self.awaits_text = False
+
+    def opened(self, tag: str, attributes: dict[str, str]) -> None:
+        self.awaits_text = attributes.get("name") == LANGUAGE_NAME
+        if self.awaits_text:
+            self.stated = False
+        if tag == PRODUCT and LANGUAGE_ATTRIBUTE in attributes:
+            self.stated, self.awaits_text = True, False
+
+    def text(self, _: str) -> None:
+        self.stated = self.stated or self.awaits_text
+
+    def closed(self, _: str) -> None:
+        self.awaits_text = False
+
+
 def language_state(xml: str | None) -> tuple[bool, bool]:
-    """(well formed, language missing) of one document."""
+    """(well formed, language missing) of one document.
+
+    The text is already decoded, so an encoding that its header names is
+    not applied a second time.
+    """
     if xml is None:
         return False, False
+    reader, parser = LanguageReader(), expat.ParserCreate("utf-8", namespace_separator=" ")
+    parser.StartElementHandler, parser.EndElementHandler = reader.opened, reader.closed
+    parser.CharacterDataHandler = reader.text
     try:
-        root = ElementTree.fromstring(xml.encode("utf-8"))
-    except ElementTree.ParseError:
+        parser.Parse(xml.encode("utf-8"), True)
+    except expat.ExpatError:
         return False, False
-    present = None
-    for element in root.iter():
-        if element.get("name") == LANGUAGE_NAME:
-            present = bool(element.text)
-        if element.tag == PRODUCT and LANGUAGE_ATTRIBUTE in element.attrib:
-            present = True
-    return True, not present
+    return True, not reader.stated
 
 
 _STATE = T.StructType(

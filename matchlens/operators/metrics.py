@@ -21,9 +21,15 @@ PROGRESS = "progress"
 TERMINATED = "terminated"
 
 
+# A date and a time, with an optional fraction and zone; nothing shorter counts.
+FULL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)?$"
+
+
 def _event_time(value: Column) -> Column:
-    """The ``eventTime`` string of a JSON object value, parsed; null when absent or unparseable."""
-    return F.get_json_object(message_text(value), "$.eventTime").try_cast("timestamp")
+    """The ``eventTime`` string of a JSON object value, parsed; null when absent or not a full timestamp."""
+    text = message_text(value)
+    stated = F.get_json_object(text, "$.eventTime")
+    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$") & stated.rlike(FULL_TIME), stated.try_cast("timestamp"))
 
 
 def output_record_latency(records: DataFrame) -> DataFrame:

@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlens.operators import attributes, combat, decode, documents, heroes, metrics, quality, teams
 from matchlens.schemas import ATTACK_EFFICIENCY_SCHEMA
 from matchlens.session import prepare, run_folder
-from matchlens.sources.feeds import read_table, read_topic, spread, table_path
+from matchlens.sources.feeds import read_table, read_topic, table_path
 from matchlens.sources.sinks import parse_output, read_output, write_output, write_table
 
 
 def hero_feed(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return spread(read_topic(spark, table_path(folder, "hero_feed")))
+    return read_topic(spark, table_path(folder, "hero_feed"))
 
 
 def combat_feed(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return spread(read_topic(spark, table_path(folder, "combat_feed")))
+    return read_topic(spark, table_path(folder, "combat_feed"))
 
 
 def combat_events(spark: SparkSession, folder: str) -> DataFrame:

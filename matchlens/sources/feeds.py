@@ -73,18 +73,3 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **extra:
     options = kafka_options(bootstrap_servers, topic, **extra)
     options["endingOffsets"] = "latest"
     return spark.read.format("kafka").options(**options).load()
-
-
-def spread(df: DataFrame, columns: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Hash-spread a bounded input read in fewer splits than the cluster has cores.
-
-    Large inputs arrive in many splits and pass through unchanged; a file
-    written as a single row group would otherwise be decoded by one task.
-    Streams pass through unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *columns)

@@ -36,7 +36,7 @@ def test_no_cartesian_product_or_row_python(spark, name):
 
 def test_decode_reads_only_record_columns_it_needs(spark):
     plan = _plan(batch.damage_events(spark, data_folder("sf0.001")))
-    assert "ReadSchema: struct<value:binary,partition:int,offset:bigint,timestamp:timestamp>" in plan
+    assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in plan
 
 
 def test_interval_join_is_an_equi_join_on_time_buckets(spark):

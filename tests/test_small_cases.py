@@ -245,3 +245,20 @@ def test_bucket_functions_compose_to_the_sequential_rule(triples, cuts):
         value = attributes._apply(t, o, value)
         assert value == entering
     assert out == _brute_force(triples)
+
+
+def test_event_times_must_be_full_timestamps(spark):
+    from matchlens.operators import metrics
+
+    values = ['{"eventTime":"2026-05-02T07:09:19.041Z"}', '{"eventTime":1777}', '{"eventTime":"12:30"}', '{"eventTime":"2026-05-02T07:09:19Z"} x']
+    found = metrics.output_record_latency(topic(spark, "output", [(v, 0) for v in values])).orderBy("offset").collect()
+    assert [row.eventTime is not None for row in found] == [True, False, False, False]
+
+
+def test_declared_encoding_of_decoded_xml_is_ignored():
+    from matchlens.operators.documents import language_state
+
+    for name in ("UTF-16", "us-ascii"):
+        assert language_state(f'<?xml version="1.0" encoding="{name}"?><Product language="é"/>') == (True, False)
+    assert language_state('<a><b name="Language">en</b><b name="Language"><c>x</c></b></a>') == (True, True)
+    assert language_state("<a>") == (False, False)

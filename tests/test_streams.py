@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -103,9 +104,15 @@ def test_snapshot_stream_resumes_after_restart(spark):
     assert_same_rows(resumed, table, list(table.columns))
 
 
+def write_in_order(table: pa.Table, folder: str, index: int) -> None:
+    """One file a second apart from the next, since a stream takes files by their time."""
+    path = os.path.join(folder, f"part-{index}.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + index, 1_700_000_000 + index))
+
+
 def _damage_files(folder: str, hits: list[tuple[int, int]]) -> None:
     """One parquet file per micro-batch of made-up hero damage: (value, seconds)."""
-    import pyarrow as pa
     from datetime import datetime, timedelta, timezone
 
     start = datetime(2026, 5, 2, 0, 0, tzinfo=timezone.utc)
@@ -121,7 +128,7 @@ def _damage_files(folder: str, hits: list[tuple[int, int]]) -> None:
                 "timestampType": pa.array([0], pa.int32()),
             }
         )
-        pq.write_table(table, os.path.join(folder, f"part-{index}.parquet"))
+        write_in_order(table, folder, index)
 
 
 @pytest.mark.parametrize("hits,first_hour", [([(1, 0), (2, 9000), (4, 9001), (8, 5)], 1.0), ([(1, 0), (2, 9000), (8, 5)], 9.0)])
@@ -155,7 +162,7 @@ def test_team_stream_over_many_micro_batches(spark):
     pieces = 6
     size = -(-records.num_rows // pieces)
     for index in range(pieces):
-        pq.write_table(records.slice(index * size, size), os.path.join(incoming, f"part-{index}.parquet"))
+        write_in_order(records.slice(index * size, size), incoming, index)
     updates = jobs.hero_updates(read_topic_stream(spark, incoming, max_files_per_trigger=1))
     run = jobs.StreamFolders.new(spark, "many_batches_test")
     query = jobs.finish(jobs.table_to_folder(jobs.team_levels_of(jobs.team_updates(updates)), run))
