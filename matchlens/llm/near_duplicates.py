@@ -304,7 +304,9 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame | None:
         "sum(sets) OVER (PARTITION BY set_id) / n AS centrality",
     )
     rare = write_table(
-        ranked.filter(f"from_end >= ceil({percent} * n / 100)").select("set_id", "n", "code", "centrality").distinct(),
+        ranked.filter(f"from_end >= ceil({percent} * n / 100)")
+        .groupBy("set_id", "n", "code", "centrality")
+        .agg(F.max("from_end").alias("from_end")),
         run_folder(spark, "tables", "rare_ngrams"),
     )
     similar_size = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
@@ -319,8 +321,17 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame | None:
         if attempt == "all":
             mixed = placed.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
             placed = placed.join(mixed.select("code"), "code", "left_semi")
-            others = placed.selectExpr("code", "set_id AS other", "n AS other_n", "root AS other_root")
-            candidates = placed.join(others, "code").filter("set_id < other")
+            others = placed.selectExpr("code", "set_id AS other", "n AS other_n", "root AS other_root", "from_end AS other_from_end")
+            # At the rarest n-gram that two sets share, all others that they
+            # share are still to come in both.  If either has too few left
+            # there, they cannot be linked.  The smaller set comes first, and
+            # by itself rules out most of its n-grams.
+            enough = f"{100 + percent} * least(from_end, other_from_end) >= {percent} * (n + other_n)"
+            candidates = (
+                placed.filter(f"{100 + percent} * from_end >= {2 * percent} * n")
+                .join(others, "code")
+                .filter(f"(n, set_id) < (other_n, other) AND {enough}")
+            )
         else:
             # One set for each n-gram and range of sizes that could be similar:
             # first the one most like all others, such as the original of

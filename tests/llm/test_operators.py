@@ -90,9 +90,9 @@ def test_repeated_text_is_cut_out(docs, nothing):
     assert repeated_text.without_repeated_text(nothing).count() == 0
 
 
-def test_near_duplicate_groups_equal_all_pairs(docs, nothing):
+def groups_by_all_pairs(texts: list[str | None]) -> dict[int, tuple[int, int]]:
     sets = {}
-    for k, text in enumerate(TEXTS):
+    for k, text in enumerate(texts):
         words = words_of(text)
         size = min(5, len(words))
         sets[k] = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if words else set()
@@ -101,9 +101,34 @@ def test_near_duplicate_groups_equal_all_pairs(docs, nothing):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = {k: new if g == old else g for k, g in group.items()}
+    return {k: (len(sets[k]), group[k]) for k in sets}
+
+
+def around_the_limit() -> list[str]:
+    """Texts that share a passage, or most words of an original, to an extent close to the limit of a link."""
+    texts = []
+    for k in range(90):
+        draw = random.Random(k)
+        words = sentence(100 + k % 3, 120).split()
+        if k % 2:
+            for at in draw.sample(range(120), draw.randint(1, 5)):
+                words[at] = f"edit{k}"
+        else:
+            words += [f"own{k}-{n}" for n in range(draw.randint(5, 40))]
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_near_duplicate_groups_equal_all_pairs(spark, docs, nothing):
     found = near_duplicates.near_duplicate_groups(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_all_pairs(TEXTS)
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
+    texts = around_the_limit()
+    close = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(close).collect()
+    expected = groups_by_all_pairs(texts)
+    assert 3 < len({group for _, group in expected.values()}) < len(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
 def test_benchmark_windows_are_found(spark, docs, nothing):
