@@ -1,15 +1,15 @@
 """Combat-log selections, windowed damage totals and attack efficiency.
 
 Attack efficiency relates each hero damage hit to the health its attacker
-gained in the five minutes before it.  The hit-to-gain match is a range
-join; it is bucketed on time so that pairs are only compared within
-neighbouring five-minute buckets of one hero in one game, never across a
-hero's whole match.
+gained in the five minutes before it, as a running total.  Where the single
+gains of a hit are wanted, the match is a range join; it is bucketed on time
+so that pairs are only compared within neighbouring five-minute buckets of
+one hero in one game, never across a hero's whole match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.names import is_hero_unit, unify_name
@@ -120,17 +120,45 @@ def damage_gain_pairs(hero_damage: DataFrame, gains: DataFrame, reach_seconds: i
     )
 
 
-def attack_efficiency(pairs: DataFrame) -> DataFrame:
+def attack_efficiency(hero_damage: DataFrame, gains: DataFrame) -> DataFrame:
     """Hit value over the health gained before it, per (attacker, game, time, value).
 
     Identical hits fall into one group, so n of them multiply the
     denominator by n; hits without a gain in range give no row.
+
+    No hit is paired with a gain.  A gain adds to a running total when it
+    happens and leaves it right after its reach; hits read the total.  The
+    total starts anew in every time bucket of a hero, so a gain enters its own
+    bucket and the next one, where its reach ends.
     """
-    grouped = pairs.groupBy("attackerName", "game", "combatTime", "value").agg(F.sum("hpChange").alias("_gained"))
-    return grouped.select(
+    hits = (
+        hero_damage.select("game", unify_name(F.col("attacker")).alias("attackerName"), "combatTime", "value")
+        .dropna(subset=["game", "attackerName", "combatTime"])
+        .groupBy("game", "attackerName", "combatTime", "value")
+        .agg(F.count("*").alias("_hits"))
+        .withColumns({"_bucket": _gain_bucket(F.col("combatTime")), "_time": F.col("combatTime"), "_order": F.lit(1)})
+        .withColumns({"_change": F.lit(0).cast("bigint"), "_count": F.lit(0)})
+    )
+    moment = "struct({} AS _bucket, {} AS _time, {} AS _order, {} AS _change, {} AS _count)".format
+    steps = [
+        moment("_own", "eventTime", 0, "hpChange", 1),
+        moment("_own + 1", "eventTime", 0, "hpChange", 1),
+        moment("_own + 1", f"eventTime + INTERVAL {GAIN_REACH_SECONDS} SECONDS", 2, "-hpChange", -1),
+    ]
+    changes = (
+        gains.select("game", unify_name(F.col("name")).alias("attackerName"), "eventTime", F.col("hpChange").cast("bigint"))
+        .dropna()
+        .withColumn("_own", _gain_bucket(F.col("eventTime")))
+        .selectExpr("game", "attackerName", f"inline(array({', '.join(steps)}))")
+    )
+    so_far = Window.partitionBy("game", "attackerName", "_bucket").orderBy("_time", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    totals = hits.unionByName(changes, allowMissingColumns=True).withColumns(
+        {"_gained": F.sum("_change").over(so_far), "_gains": F.sum("_count").over(so_far)}
+    )
+    return totals.filter("_hits IS NOT NULL AND _gains > 0").select(
         "game",
         "attackerName",
-        F.try_divide(F.col("value"), F.col("_gained")).alias("attackEfficiency"),
+        F.try_divide(F.col("value"), F.col("_gained") * F.col("_hits")).alias("attackEfficiency"),
         F.col("combatTime").alias("eventTime"),
     )
 

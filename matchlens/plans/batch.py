@@ -140,7 +140,8 @@ def damage_gain_interval_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attack_efficiency_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return combat.attack_efficiency(damage_gain_interval_join(spark, folder))
+    gains = heroes.health_gains(snapshots(spark, folder))
+    return combat.attack_efficiency(hero_damage(spark, folder), gains)
 
 
 def attack_efficiency(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,8 +73,8 @@ def test_primary_attribute_with_short_buckets(snapshots):
 
 def test_attack_efficiency(feeds, snapshots):
     hits = combat.hero_damage_events(decode.decode_combat(feeds[1]))
-    pairs = combat.damage_gain_pairs(hits, heroes.health_gains(snapshots))
-    got = {(r["attackerName"], r["eventTime"]): r["attackEfficiency"] for r in combat.attack_efficiency(pairs).collect()}
+    rows = combat.attack_efficiency(hits, heroes.health_gains(snapshots)).collect()
+    got = {(r["attackerName"], r["eventTime"]): r["attackEfficiency"] for r in rows}
     assert got == pytest.approx(
         {
             ("DOTA_HERO_AXE", at(120)): 70 / 701,

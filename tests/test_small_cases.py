@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.geometry import convex_hull, polar_order, polygon_area
 from matchlens.functions.names import unify_name
-from matchlens.operators import attributes, decode, documents, heroes, metrics, teams
+from matchlens.operators import attributes, combat, decode, documents, heroes, metrics, teams
 from matchlens.schemas import POINTS
 from tests.feeds import AXE, at, initialize, topic, update
 
@@ -262,3 +262,25 @@ def test_declared_encoding_of_decoded_xml_is_ignored():
         assert language_state(f'<?xml version="1.0" encoding="{name}"?><Product language="é"/>') == (True, False)
     assert language_state('<a><b name="Language">en</b><b name="Language"><c>x</c></b></a>') == (True, True)
     assert language_state("<a>") == (False, False)
+
+
+def test_gains_count_from_their_moment_to_the_end_of_their_reach(spark):
+    gains = spark.sql(
+        """SELECT 1 AS game, 'CDOTA_Unit_Hero_Axe' AS name, hp AS hpChange, timestamp_seconds(t) AS eventTime
+        FROM VALUES (10, 1000), (5, 1100), (7, 1300) AS g(hp, t)"""
+    )
+    hits = spark.sql(
+        """SELECT 1 AS game, 'npc_dota_hero_axe' AS attacker, v AS value, timestamp_seconds(t) AS combatTime
+        FROM VALUES (30, 999), (30, 1000), (30, 1300), (30, 1300), (44, 1300), (30, 1301), (30, 1400), (30, 1401), (30, 1601) AS h(v, t)"""
+    )
+    rows = combat.attack_efficiency(hits, gains).selectExpr("unix_seconds(eventTime)", "attackEfficiency").collect()
+    assert sorted(map(tuple, rows)) == [
+        (1000, 30 / 10),
+        (1300, 30 / 44),
+        (1300, 44 / 22),
+        (1301, 30 / 12),
+        (1400, 30 / 12),
+        (1401, 30 / 7),
+    ]
+    plan = combat.attack_efficiency(hits, gains)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
