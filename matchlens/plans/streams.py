@@ -28,10 +28,8 @@ from matchlens.streaming.jobs import StreamFolders
 # Hash buckets of the hero state table; a micro-batch rewrites only the buckets it touches.
 STATE_TABLE_BUCKETS = 64
 
-# How long the benchmark run may take at most, in seconds, and how many
-# micro-batch progress reports it keeps.
+# How long the benchmark run may take at most, in seconds.
 BENCHMARK_SECONDS = 600
-PROGRESS_RETENTION = 1_000_000
 
 
 def hero_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,25 +233,26 @@ def stream_benchmark_run(spark: SparkSession, folder: str, seconds: int = BENCHM
     """
     run = StreamFolders.new(spark, "stream_benchmark")
     rows = _attack_efficiency_rows(spark, folder)
-    # Keep every micro-batch's progress of this run, not only the latest hundred.
-    retention = "spark.sql.streaming.numRecentProgressUpdates"
-    kept = spark.conf.get(retention)
-    spark.conf.set(retention, str(PROGRESS_RETENTION))
-    try:
-        started = int(time.time() * 1000)
-        query = jobs.output_records_to_folder(rows, run)
-    finally:
-        spark.conf.set(retention, kept)
-    if not query.awaitTermination(seconds):
-        query.stop()
+    started = int(time.time() * 1000)
+    query = jobs.output_records_to_folder(rows, run)
+    # A query remembers its latest hundred reports only, so they are added up
+    # every second, by batch number.
+    batches, input_rows, last = 0, 0, -1
+    running = True
+    while running:
+        running = not query.awaitTermination(1)
+        if running and time.time() * 1000 > started + seconds * 1000:
+            query.stop()
+            running = False
+        for report in query.recentProgress:
+            if report["batchId"] > last:
+                batches, input_rows, last = batches + 1, input_rows + int(report["numInputRows"]), report["batchId"]
     ended = int(time.time() * 1000)
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
-    progress = query.recentProgress
-    input_rows = sum(int(p["numInputRows"]) for p in progress)
     elapsed = max(ended - started, 1)
     throughput = spark.createDataFrame(
-        [(str(query.runId), len(progress), input_rows, elapsed, input_rows * 1000 // elapsed)], BENCHMARK_SCHEMA
+        [(str(query.runId), batches, input_rows, elapsed, input_rows * 1000 // elapsed)], BENCHMARK_SCHEMA
     )
     return throughput.crossJoin(metrics.latency_summary(read_output(spark, run.output).withColumns(
         {"partition": F.lit(0), "offset": F.lit(0).cast("long")}
