@@ -37,6 +37,8 @@ class WordEncoder:
     REMEMBERED = 800_000
 
     def __init__(self, path: str):
+        # Spark runs one task per core; threads of the tokenizer's own would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         # For lower-case letters, which need no normalising and no splitting.
         self.letters = Tokenizer.from_file(path)
