@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from matchlens.llm.texts import small_batches
-from matchlens.llm.tokens import WordEncoder, tokenizer_file
+from matchlens.llm.tokens import tokenizer_file, word_encoder
 
 BUFFER_TOKENS = 1 << 20
 
@@ -73,7 +73,7 @@ def pack_documents(
     docs = docs.select(key, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordEncoder(path), int(end_id).to_bytes(4, "little")
+        encode, end = word_encoder(path), int(end_id).to_bytes(4, "little")
         next_id = TaskContext.get().partitionId() << 36
         keys: list = []
         ids: list[bytes] = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 from array import array
+from functools import cache
 from unicodedata import is_normalized
 
 from pyspark.sql import DataFrame
@@ -87,12 +88,18 @@ class WordEncoder:
         return "\u03a3" not in letters and len(low) == len(letters) and low.isalpha() and is_normalized("NFC", letters)
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process; a reused worker keeps the words of its earlier tasks."""
+    return WordEncoder(path)
+
+
 def with_token_counts(docs: DataFrame, text: str = "text", name: str = "n_tokens", tokenizer: str | None = None) -> DataFrame:
     """Each row with the token count of its whole text; a null or empty text has 0."""
     path = tokenizer or tokenizer_file()
 
     def make():
-        encode = WordEncoder(path)
+        encode = word_encoder(path)
         return lambda block: [len(encode(t.decode())) // 4 for t in block]
 
     small_batches(docs.sparkSession)
