@@ -16,6 +16,8 @@ without losing a link:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ FRAGMENT_BYTES = 8 << 20
 SHARE_NGRAMS = 8_000_000
 PARTNERS_AT_ONCE = 64
 BUFFER_NGRAMS = 500_000
+COUNTS_HELD = 2_000_000
 
 
 def ngram_sets(block: list[bytes], size: int = NGRAM_WORDS) -> list[np.ndarray]:
@@ -113,7 +116,9 @@ def fragment_rows(fragments: int, kind: str) -> Callable:
 
 
 def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
-    """Per set and fragment, how many of its n-grams some other set has too (``set_id, repeated``).
+    """How many n-grams of each set some other set has too, in parts to be summed (``set_id, repeated``).
+
+    A task adds up the counts of its fragments before it hands them on.
 
     Only 32 bits of a code travel.  Within a fragment they hardly ever
     coincide by chance, and if they do, the count is too high, never too low.
@@ -124,8 +129,9 @@ def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
         sets = (codes for batch in batches for block in blocks(batch.column(0)) for codes in ngram_sets(block))
         yield from cutter((0, set_id(codes), codes) for codes in sets)
 
-    def count(rows: pa.Table) -> pa.Table:
-        names, counts, codes = joined(rows, "sets", "<i8"), joined(rows, "counts", "<i4"), joined(rows, "codes", "<u4")
+    def repeated_in(parts: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        _, *columns = zip(*parts)
+        names, counts, codes = (np.frombuffer(b"".join(column), kind) for column, kind in zip(columns, ("<i8", "<i4", "<u4")))
         _, first, owner = np.unique(names, return_index=True, return_inverse=True)
         once = np.zeros(len(names), bool)
         once[first] = True
@@ -136,9 +142,27 @@ def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
         again = np.append(False, same) | np.append(same, False)
         repeated = np.bincount(owner[order[again]], minlength=len(first))
         some = repeated > 0
-        return pa.table({"set_id": names[first][some], "repeated": repeated[some].astype(np.int32)})
-
-    return docs.mapInArrow(run, FRAGMENT).groupBy("fragment").applyInArrow(count, "set_id long, repeated int")
+        return names[first][some], repeated[some]
+
+    def summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        names, place = np.unique(np.concatenate([c[0] for c in counted]), return_inverse=True)
+        repeated = np.bincount(place, np.concatenate([c[1] for c in counted]), len(names))
+        return pa.record_batch({"set_id": names, "repeated": repeated.astype(np.int64)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        counted, size = [], 0
+        for _, parts in groupby(rows, itemgetter(0)):
+            counted.append(repeated_in(parts))
+            size += len(counted[-1][0])
+            if size >= COUNTS_HELD:
+                yield summed(counted)
+                counted, size = [], 0
+        if counted:
+            yield summed(counted)
+
+    cuts = docs.mapInArrow(run, FRAGMENT).repartition("fragment").sortWithinPartitions("fragment")
+    return cuts.mapInArrow(count, "set_id long, repeated long")
 
 
 def overlaps(sets: DataFrame, pairs: DataFrame, shares: int) -> DataFrame:
