@@ -25,6 +25,18 @@ def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def tokenizers(path: str) -> tuple[Tokenizer, Tokenizer]:
+    """The tokenizer of a file, and one for lower-case letters, which need no normalising and no splitting.
+
+    Loaded once for each Python process.
+    """
+    letters = Tokenizer.from_file(path)
+    letters.normalizer = None
+    letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return Tokenizer.from_file(path), letters
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and letter case and never joins letters to signs.
 
@@ -40,11 +52,7 @@ class WordEncoder:
     def __init__(self, path: str):
         # Spark runs one task per core; threads of the tokenizer's own would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        # For lower-case letters, which need no normalising and no splitting.
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer = None
-        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.tokenizer, self.letters = tokenizers(path)
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
@@ -88,18 +96,12 @@ class WordEncoder:
         return "\u03a3" not in letters and len(low) == len(letters) and low.isalpha() and is_normalized("NFC", letters)
 
 
-@cache
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python process; a reused worker keeps the words of its earlier tasks."""
-    return WordEncoder(path)
-
-
 def with_token_counts(docs: DataFrame, text: str = "text", name: str = "n_tokens", tokenizer: str | None = None) -> DataFrame:
     """Each row with the token count of its whole text; a null or empty text has 0."""
     path = tokenizer or tokenizer_file()
 
     def make():
-        encode = word_encoder(path)
+        encode = WordEncoder(path)
         return lambda block: [len(encode(t.decode())) // 4 for t in block]
 
     small_batches(docs.sparkSession)
