@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from matchlens.llm.texts import small_batches, text_udf
+from matchlens.session import shared_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 SIGNS = string.punctuation
@@ -120,11 +121,13 @@ def length_histogram(docs: DataFrame, length: str = "n_tokens", step: int = 1024
     The suffix sums run in two levels, over blocks of ``step`` lengths and
     within each block, so that no task holds all lengths.
     """
+    shared_root(docs.sparkSession)
     by_length = (
         docs.select(F.col(length).cast("long").alias("length"))
-        .filter("length IS NOT NULL")
         .groupBy("length")
         .agg(F.count("*").alias("documents"))
+        .checkpoint()  # used twice below, and lengths may be costly to find
+        .filter("length IS NOT NULL")
         .selectExpr("length", f"length DIV {step} AS block", "documents", "length * documents AS tokens")
     )
     by_block = by_length.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
