@@ -8,7 +8,6 @@ the texts, spans and pieces.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from matchlens.llm import (
 LABELLED_ROWS = 20_000
 
 TRUSTED = "coalesce(quality = 1 AND toxic = 0, false)"
-BAD = "quality = 0 OR toxic = 1"
+BAD = ["quality = 0 OR toxic = 1"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,10 +58,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_weights(spark: SparkSession, docs: DataFrame, folder: str) -> np.ndarray:
+def quality_weights(spark: SparkSession, docs: DataFrame, folder: str) -> list[quality_classifier.Weights]:
     """A quality classifier learned from a bounded sample of the labelled documents."""
     sample = quality_classifier.labelled_sample(docs, table(spark, folder, "labels"), "doc_id", LABELLED_ROWS)
-    return quality_classifier.learn_weights(sample, F.expr(BAD))
+    return quality_classifier.learn_weights(sample, *map(F.expr, BAD))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -244,3 +244,16 @@ def test_classifier_learns_and_shrinks_sites(spark):
     weights = quality_classifier.learn_weights(docs, F.expr("bad = 1"))
     rows = quality_classifier.with_quality(docs, weights).collect()
     assert len(rows) == 211 and all(r.kept == (r.bad == 0) for r in rows)
+
+
+def test_classifier_keeps_very_long_clean_texts(spark):
+    insults = [f"vile{k}" for k in range(30)]
+    good = [(sentence(k, 40), "a.example", "x", 0) for k in range(600)]
+    bad = [(sentence(k, 40) + " " + " ".join(random.Random(k).sample(insults, 12)), "a.example", "x", 1) for k in range(1000, 1100)]
+    labelled = spark.createDataFrame([*good, *bad], "text string, source string, lang string, bad int")
+    weights = quality_classifier.learn_weights(labelled, F.expr("bad = 1"))
+    different = " ".join(f"{a}{b}" for a, b in itertools.product(map(chr, range(0x4E00, 0x4E00 + 250)), range(200)))
+    long_texts = [different, sentence(5, 50_000), sentence(6, 50_000) + " vile1 vile2"]
+    tests = spark.createDataFrame([(t, "a.example", "x") for t in [*long_texts, bad[0][0]]], "text string, source string, lang string")
+    kept = {r.text: r.kept for r in quality_classifier.with_quality(tests, weights).collect()}
+    assert [kept[t] for t in long_texts] == [True, True, True] and not kept[bad[0][0]]
