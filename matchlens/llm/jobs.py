@@ -28,7 +28,7 @@ from matchlens.llm import (
 LABELLED_ROWS = 20_000
 
 TRUSTED = "coalesce(quality = 1 AND toxic = 0, false)"
-BAD = ["quality = 0 OR toxic = 1"]
+BAD = ["toxic = 1", "quality = 0"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from matchlens.llm import (
     chat,
     decontamination,
+    jobs,
     language,
     near_duplicates,
     packing,
@@ -257,3 +258,17 @@ def test_classifier_keeps_very_long_clean_texts(spark):
     tests = spark.createDataFrame([(t, "a.example", "x") for t in [*long_texts, bad[0][0]]], "text string, source string, lang string")
     kept = {r.text: r.kept for r in quality_classifier.with_quality(tests, weights).collect()}
     assert [kept[t] for t in long_texts] == [True, True, True] and not kept[bad[0][0]]
+
+
+def test_classifier_learns_each_kind_from_few_labels(spark, tmp_path):
+    """18 toxic and 40 careless documents among 300 are enough, and unknown labels teach nothing."""
+    texts = [sentence(k, 60) for k in range(300)]
+    texts[:18] = [t + " vile" for t in texts[:18]]
+    texts[18:58] = [t.replace(" ", "### ") for t in texts[18:58]]
+    labels = [(k, None if k < 18 else int(k >= 58), int(k < 18)) for k in range(300)]
+    new = [sentence(1000, 60) + " vile", sentence(1001, 60).replace(" ", "### "), sentence(1002, 60)]
+    docs = spark.createDataFrame([(k, t, "en", "a.example") for k, t in enumerate(texts + new)], "doc_id long, text string, lang string, source string")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    judged = quality_classifier.with_quality(docs, jobs.quality_weights(spark, docs, str(tmp_path)))
+    kept = {r.doc_id: r.kept for r in judged.collect()}
+    assert kept == {k: k >= 58 for k in range(300)} | {300: False, 301: False, 302: True}
