@@ -23,7 +23,7 @@ DIGITS = re.compile(r"[0-9]+")
 DIGIT_CHAIN = re.compile(r"[0-9](?:[ -]?[0-9])*")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/:@]+:[^\s/@]+@[^\s/:@]+")
-ACCOUNT = re.compile(r"(?: (?:no|number|nr)\.?)?[ :=#]{1,3}([A-Z0-9](?:[ -]?[A-Z0-9]){6,33})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"(?: (?i:no|number|nr)\.?)?[ :=#]{1,3}([A-Z0-9](?:[ -]?[A-Z0-9]){6,33})(?![A-Za-z0-9])")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 ACCOUNT_CUES = ["iban", "account", "passport", "social security"]
@@ -42,8 +42,7 @@ def anchors() -> ahocorasick.Automaton:
     automaton.add_word("+", "+")
     automaton.add_word("://", "://")
     for cue in ACCOUNT_CUES:
-        for form in (cue, cue.upper(), cue.capitalize()):
-            automaton.add_word(form, "account")
+        automaton.add_word(cue, "account")
     automaton.make_automaton()
     return automaton
 
@@ -58,7 +57,8 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     # Where the next item of a kind may start.
     email = ip = chain = account = 0
-    for at, anchor in automaton.iter(text):
+    # Bytes lower-case A to Z only, so every position stays.
+    for at, anchor in automaton.iter(text.encode().lower().decode()):
         if anchor == "digit":
             if at >= ip:
                 if whole := IP.match(text, at):

@@ -272,3 +272,10 @@ def test_classifier_learns_each_kind_from_few_labels(spark, tmp_path):
     judged = quality_classifier.with_quality(docs, jobs.quality_weights(spark, docs, str(tmp_path)))
     kept = {r.doc_id: r.kept for r in judged.collect()}
     assert kept == {k: k >= 58 for k in range(300)} | {300: False, 301: False, 302: True}
+
+
+def test_account_cues_in_any_case():
+    # Made-up identifiers.
+    text = "Account Number: 12345678, Passport No. A1234567, Social Security 123-45-6789, ACCOUNT NUMBER 87654321, É iBAN: DE12345678"
+    found = [text[a:b] for kind, a, b in personal_data.find_spans(text, personal_data.anchors()) if kind == "account"]
+    assert found == ["12345678", "A1234567", "123-45-6789", "87654321", "DE12345678"]
