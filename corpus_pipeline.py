@@ -24,10 +24,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    others = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: of the smallest id, and of a fixed choice among rows of that id.
+
+    Rows are told apart by all their columns, so ids may repeat: of equal
+    rows one stays, and a different text is not dropped for sharing its id
+    with a copy.  Rows without any word are nobody's duplicates; all stay.
+    """
+    named = docs.withColumn("_row", F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")))
+    groups = near_duplicates.near_duplicate_groups(named, "_row")
+    listed = groups.filter("n_shingles > 0").groupBy("_row").agg(F.count("*").alias("times"), F.first("component_id").alias("first"))
+    # Few rows are copies, and fewer are equal to another in every column.
+    copies = listed.filter("times > 1 OR _row <> first").selectExpr("_row", "_row = first AS stays").checkpoint()
+    single = named.join(copies, "_row", "left_anti").select(docs.columns)
+    repeated = copies.filter("stays")
+    if repeated.isEmpty():
+        return single
+    return single.union(named.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from matchlens.llm import (
     chat,
     decontamination,
@@ -279,3 +280,12 @@ def test_account_cues_in_any_case():
     text = "Account Number: 12345678, Passport No. A1234567, Social Security 123-45-6789, ACCOUNT NUMBER 87654321, É iBAN: DE12345678"
     found = [text[a:b] for kind, a, b in personal_data.find_spans(text, personal_data.anchors()) if kind == "account"]
     assert found == ["12345678", "A1234567", "123-45-6789", "87654321", "DE12345678"]
+
+
+def test_one_row_of_near_duplicates_stays(spark):
+    other = sentence(7, 80)
+    rows = [(1, LONG), (1, LONG), (1, other), (2, LONG + " end"), (2, sentence(8, 80)), (3, None), (3, None), (None, other), (None, sentence(9, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 6 and kept.count((3, None)) == 2 and kept.count((1, LONG)) == 1
+    assert {rows[4], rows[8]} < set(kept) and sum(text == other for _, text in kept) == 1
