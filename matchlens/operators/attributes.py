@@ -9,13 +9,13 @@ strength 20, agility 25, then intellect 30.
 The rule has no associative form, so a hero's rows cannot simply be
 summed up in pieces.  But the record after a stretch of snapshots is a
 monotone step function of the record before it, and such functions
-compose.  The scan runs in three steps, each bounded by a time bucket or
-by the short list of a hero's buckets, never by a hero's whole match:
+compose.  The scan runs in three steps, each bounded by a range of rows or
+by the short list of a hero's ranges, never by a hero's whole match:
 
-1. each (hero, bucket) is summarised as its step function, in parallel;
-2. per hero, the bucket functions are chained in time order to find the
-   record value entering each bucket;
-3. each (hero, bucket) replays its snapshots from that value and emits.
+1. each (hero, range) is summarised as its step function, in parallel;
+2. per hero, the functions of its ranges are chained in time order to find
+   the record value entering each range;
+3. each (hero, range) replays its snapshots from that value and emits.
 
 A step function is held as ascending breakpoints ``t`` and values ``o``:
 the result is ``o[k]`` for the first ``k`` with ``v < t[k]``, and ``v``
@@ -25,12 +25,13 @@ itself once ``v >= t[-1]``.
 from __future__ import annotations
 
 from bisect import bisect_right
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.operators.scan import BUCKET, DEFAULT_BUCKET_SECONDS, time_bucket
+from matchlens.operators.scan import RANGE, cut_into_ranges, same_ranges
 from matchlens.schemas import MESSAGE_ORDER
 from matchlens.session import run_folder
 from matchlens.sources.sinks import write_table
@@ -43,8 +44,8 @@ ATTRIBUTES = ["strength", "agility", "intellect"]
 NO_RECORD = float("-inf")
 START_VALUE = 0.0
 
-SUMMARY_SCHEMA = "game int, name string, _bucket long, t array<double>, o array<double>"
-ENTRY_SCHEMA = "game int, name string, _bucket long, _entry double"
+SUMMARY_SCHEMA = "game int, name string, _range long, t array<double>, o array<double>"
+ENTRY_SCHEMA = "game int, name string, _range long, _entry double"
 RECORD_SCHEMA = (
     "game int, name string, attribute string, value float, eventTime timestamp, partition int, offset bigint"
 )
@@ -86,9 +87,9 @@ def _then(t: list[float], o: list[float], values: tuple[float, float, float]) ->
 
 
 def _summaries(batches):
-    """Step function of each (hero, bucket), from partitions sorted by hero, bucket and order.
+    """Step function of each (hero, range), from partitions sorted by hero, range and order.
 
-    A (hero, bucket) may continue into the next batch; its function is
+    A (hero, range) may continue into the next batch; its function is
     carried across batch boundaries.
     """
     out: list[tuple] = []
@@ -98,7 +99,7 @@ def _summaries(batches):
     for pdf in batches:
         if pdf.empty:
             continue
-        keys = list(pdf[[*HERO_KEY, BUCKET]].itertuples(index=False, name=None))
+        keys = list(pdf[[*HERO_KEY, RANGE]].itertuples(index=False, name=None))
         values = pdf[ATTRIBUTES].to_numpy(dtype="float64")
         for position, key in enumerate(keys):
             if key != current:
@@ -108,11 +109,11 @@ def _summaries(batches):
             t, o = _then(t, o, tuple(values[position]))
     if current is not None:
         out.append((*current, t, o))
-    yield pd.DataFrame(out, columns=[*HERO_KEY, BUCKET, "t", "o"])
+    yield pd.DataFrame(out, columns=[*HERO_KEY, RANGE, "t", "o"])
 
 
 def _entries(batches):
-    """Record value entering each bucket, chaining a hero's bucket functions in time order."""
+    """Record value entering each range, chaining the functions of a hero's ranges in time order."""
     out: list[tuple] = []
     value = START_VALUE
     current = None
@@ -120,13 +121,13 @@ def _entries(batches):
         if pdf.empty:
             continue
         keys = list(pdf[HERO_KEY].itertuples(index=False, name=None))
-        buckets = pdf[BUCKET].to_numpy()
+        ranges = pdf[RANGE].to_numpy()
         for position, key in enumerate(keys):
             if key != current:
                 current, value = key, START_VALUE
-            out.append((*key, int(buckets[position]), value))
+            out.append((*key, int(ranges[position]), value))
             value = _apply(list(pdf["t"].iat[position]), list(pdf["o"].iat[position]), value)
-    yield pd.DataFrame(out, columns=[*HERO_KEY, BUCKET, "_entry"])
+    yield pd.DataFrame(out, columns=[*HERO_KEY, RANGE, "_entry"])
 
 
 def _emitting(batches):
@@ -135,7 +136,7 @@ def _emitting(batches):
     for pdf in batches:
         if pdf.empty:
             continue
-        keys = list(pdf[[*HERO_KEY, BUCKET]].itertuples(index=False, name=None))
+        keys = list(pdf[[*HERO_KEY, RANGE]].itertuples(index=False, name=None))
         entries = pdf["_entry"].to_numpy()
         values = pdf[ATTRIBUTES].to_numpy(dtype="float64")
         picked: list[int] = []
@@ -164,25 +165,33 @@ def _emitting(batches):
         )
 
 
-def primary_attribute(
-    snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, materialize: bool = True
-) -> DataFrame:
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """Leave out snapshots that can set no record.
+
+    After three snapshots in a row with the same three attributes, further
+    equal ones change nothing: each can raise the record at most once per
+    attribute.  Attributes change at level-ups only, so few rows stay.
+    """
+    same_hero = Window.partitionBy(*HERO_KEY, RANGE).orderBy(*MESSAGE_ORDER)
+    attributes = F.struct(*ATTRIBUTES)
+    unchanged = reduce(lambda a, b: a & b, [attributes.eqNullSafe(F.lag(attributes, k).over(same_hero)) for k in (1, 2, 3)])
+    return rows.withColumn("_repeats", unchanged).filter("NOT _repeats").drop("_repeats")
+
+
+def primary_attribute(snapshots: DataFrame, ranges: int | None = None) -> DataFrame:
     """New primary attribute records per (game, name), one row per record set.
 
     Each step streams through partitions sorted by hero and time, so no
-    group is ever gathered whole.  The snapshots are read by two steps;
-    unless ``materialize`` is false (``snapshots`` is a written table) the
-    needed columns are written once to the shared folder first.
+    group is ever gathered whole.  The snapshots that may set a record are
+    written once to the shared folder, as two steps read them.
     """
-    rows = snapshots.select(*HERO_KEY, *ATTRIBUTES, *MESSAGE_ORDER).withColumn(
-        BUCKET, time_bucket(F.col("eventTime"), bucket_seconds)
-    )
-    if materialize:
-        rows = write_table(rows, run_folder(rows.sparkSession, "scans"))
-    rows = rows.repartition(*HERO_KEY, BUCKET)
-    summaries = rows.sortWithinPartitions(*HERO_KEY, BUCKET, *MESSAGE_ORDER).mapInPandas(_summaries, SUMMARY_SCHEMA)
+    rows = snapshots.select(*HERO_KEY, *ATTRIBUTES, *MESSAGE_ORDER, *same_ranges(snapshots))
+    if RANGE not in rows.columns:
+        rows = cut_into_ranges(rows, HERO_KEY, MESSAGE_ORDER, ranges)
+    rows = write_table(_without_repeats(rows), run_folder(rows.sparkSession, "scans")).repartition(*HERO_KEY, RANGE)
+    summaries = rows.sortWithinPartitions(*HERO_KEY, RANGE, *MESSAGE_ORDER).mapInPandas(_summaries, SUMMARY_SCHEMA)
     entries = (
-        summaries.repartition(*HERO_KEY).sortWithinPartitions(*HERO_KEY, BUCKET).mapInPandas(_entries, ENTRY_SCHEMA)
+        summaries.repartition(*HERO_KEY).sortWithinPartitions(*HERO_KEY, RANGE).mapInPandas(_entries, ENTRY_SCHEMA)
     )
-    replayed = rows.join(entries, on=[*HERO_KEY, BUCKET], how="inner")
-    return replayed.sortWithinPartitions(*HERO_KEY, BUCKET, *MESSAGE_ORDER).mapInPandas(_emitting, RECORD_SCHEMA)
+    replayed = rows.join(entries, on=[*HERO_KEY, RANGE], how="inner")
+    return replayed.sortWithinPartitions(*HERO_KEY, RANGE, *MESSAGE_ORDER).mapInPandas(_emitting, RECORD_SCHEMA)

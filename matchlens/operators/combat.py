@@ -73,16 +73,14 @@ def _gain_bucket(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(GAIN_REACH_SECONDS * 1_000_000)).cast("long")
 
 
-def damage_gain_pairs(hero_damage: DataFrame, gains: DataFrame, reach_seconds: int = GAIN_REACH_SECONDS) -> DataFrame:
-    """Each hit paired with every gain of the same hero and game up to ``reach_seconds`` before it.
+def damage_gain_pairs(hero_damage: DataFrame, gains: DataFrame) -> DataFrame:
+    """Each hit paired with every gain of the same hero and game up to five minutes before it.
 
     Bounds are inclusive.  Gains are keyed by the time bucket of their
     reach; a hit looks up its own bucket and the one before, which between
     them hold every gain in range.  The equi-join on (game, hero, bucket)
     keeps each comparison local to one hero's ten minutes.
     """
-    if reach_seconds != GAIN_REACH_SECONDS:
-        raise ValueError("the join buckets are sized for the default reach")
     hits = hero_damage.select(
         "game",
         unify_name(F.col("attacker")).alias("attackerName"),
@@ -103,7 +101,7 @@ def damage_gain_pairs(hero_damage: DataFrame, gains: DataFrame, reach_seconds: i
         _gain_bucket(F.col("eventTime")).alias("_reach"),
     )
     in_range = (F.col("updateTime") <= F.col("combatTime")) & (
-        F.col("combatTime") <= F.col("updateTime") + F.expr(f"INTERVAL {reach_seconds} SECONDS")
+        F.col("combatTime") <= F.col("updateTime") + F.expr(f"INTERVAL {GAIN_REACH_SECONDS} SECONDS")
     )
     return hits.join(reach, on=["game", "attackerName", "_reach"], how="inner").filter(in_range).select(
         "game",
@@ -205,35 +203,48 @@ def match_hero_summary(snapshots: DataFrame, gains: DataFrame, hero_damage: Data
 # The event-time watermark delay of the windowed damage aggregates.
 WATERMARK_DELAY_SECONDS = 120
 
-# Offsets per bucket of the arrival-order scan.
-OFFSET_BUCKET = 10_000
 
+def late_damage_rows(hero_damage: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, ranges: int | None = None) -> DataFrame:
+    """Hero damage that arrives too late for some of its windowed totals, and which totals those are.
 
-def late_damage_rows(hero_damage: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Hero damage events that arrive behind the watermark of their topic partition.
-
-    Arrival order is offset order within a partition.  The watermark a row
-    meets is the highest event time among earlier rows of its partition
-    minus the delay; a row older than that would be dropped by a windowed
-    streaming aggregate.  Partitions are few and large, so the running
-    maximum is a bucketed scan over offset ranges.
+    Arrival order is offset order within a topic partition.  The watermark a
+    row meets is the highest event time among earlier rows of its partition
+    minus the delay.  A windowed streaming total takes a row until the
+    watermark reaches the end of its window, so a row behind the watermark
+    may still count in some windows: listed are only rows that miss one.
+    ``lost_windows`` holds the starts of the sliding windows it misses,
+    ``lost_hour`` the start of the hour whose total it misses, else null.
     """
     seen = running(
         hero_damage,
         keys=["partition"],
         order=["offset"],
-        bucket=F.floor(F.col("offset") / OFFSET_BUCKET).cast("long"),
         specs=[Running("_latest", "max", F.col("combatTime"), include_current=False)],
-        materialize=False,
-    )
-    watermark = F.col("_latest") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
-    return seen.filter(F.col("combatTime") < watermark).select(
+        ranges=ranges,
+    )
+    # Only rows behind the watermark can have missed a window.
+    behind = seen.withColumn("watermark", F.col("_latest") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).filter(
+        F.col("combatTime") < F.col("watermark")
+    )
+    newest = F.date_trunc("minute", F.col("combatTime"))
+    starts = F.sequence(newest - F.expr("INTERVAL 4 MINUTES"), newest, F.expr(f"INTERVAL {SLIDING_STEP}"))
+    over = F.filter(starts, lambda start: start + F.expr(f"INTERVAL {SLIDING_WINDOW}") <= F.col("watermark"))
+    hour = F.date_trunc("hour", F.col("combatTime"))
+    missed = behind.withColumns(
+        {
+            "lost_windows": over,
+            "lost_hour": F.when(hour + F.expr(f"INTERVAL {HOURLY_WINDOW}") <= F.col("watermark"), hour),
+        }
+    )
+    return missed.filter("size(lost_windows) > 0 OR lost_hour IS NOT NULL").select(
         "partition",
         "offset",
         "game",
         "attacker",
         "value",
         "combatTime",
-        watermark.alias("watermark"),
-        (F.unix_millis(watermark) - F.unix_millis(F.col("combatTime"))).alias("behind_ms"),
+        "watermark",
+        (F.unix_millis(F.col("watermark")) - F.unix_millis(F.col("combatTime"))).alias("behind_ms"),
+        "lost_windows",
+        "lost_hour",
     )

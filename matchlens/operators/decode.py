@@ -56,7 +56,7 @@ def _hero_valid() -> Column:
     )
 
 
-def _hero_messages(feed: DataFrame) -> DataFrame:
+def hero_messages(feed: DataFrame) -> DataFrame:
     """Valid hero records with their line kept for property extraction."""
     return (
         _lines(feed)
@@ -76,7 +76,7 @@ def _hero_messages(feed: DataFrame) -> DataFrame:
 
 def decode_hero(feed: DataFrame) -> DataFrame:
     """Valid hero records: action, game, name, eventTime, partition, offset."""
-    return _hero_messages(feed).select("action", "game", "name", "eventTime", "partition", "offset")
+    return hero_messages(feed).select("action", "game", "name", "eventTime", "partition", "offset")
 
 
 def hero_rejects(feed: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _listed_pairs(messages: DataFrame) -> DataFrame:
 
 def hero_property_changes(feed: DataFrame) -> DataFrame:
     """One row per property/value pair of each valid hero message, verbatim."""
-    listed = _listed_pairs(_hero_messages(feed))
+    listed = _listed_pairs(hero_messages(feed))
     pairs = F.when(
         F.col("action") == INITIALIZE, F.arrays_zip(F.col("_keys").alias("property"), F.col("_values").alias("value"))
     ).otherwise(F.array(F.struct(_token(3).alias("property"), _token(4).alias("value"))))
@@ -140,18 +140,24 @@ def _property_value(prop: str) -> str:
     )
 
 
-def hero_state_changes(feed: DataFrame) -> DataFrame:
+def state_changes(messages: DataFrame, *kept: str) -> DataFrame:
     """Per valid message, the text each tracked property is set to, else null.
 
     A property set twice in one message takes its last value.  Single
     changes read tokens 3 and 4 directly; full lists are matched pair by
     pair with native regular expressions, without exploding the message.
+    ``kept`` names further columns of the messages to keep.
     """
-    messages = _listed_pairs(_hero_messages(feed)).select(
+    listed = _listed_pairs(messages).select(
         "*", F.reverse("_keys").alias("_rkeys"), _token(3).alias("_t3"), _token(4).alias("_t4")
     )
     columns = [F.expr(_property_value(prop)).alias(column) for prop, column, _ in TRACKED_PROPERTIES]
-    return messages.select("game", "name", "eventTime", "partition", "offset", *columns)
+    return listed.select("game", "name", "eventTime", "partition", "offset", *kept, *columns)
+
+
+def hero_state_changes(feed: DataFrame) -> DataFrame:
+    """The property texts set by each valid record of the hero topic."""
+    return state_changes(hero_messages(feed))
 
 
 def _combat_valid() -> Column:

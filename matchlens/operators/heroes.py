@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.text import f32, plain_float_sql, plain_int_sql
-from matchlens.operators.decode import hero_state_changes
-from matchlens.operators.scan import BUCKET, DEFAULT_BUCKET_SECONDS, Running, running, time_bucket
+from matchlens.operators.decode import hero_messages, state_changes
+from matchlens.operators.scan import RANGE, Running, cut_into_ranges, running, same_ranges
 from matchlens.schemas import MESSAGE_ORDER, SNAPSHOT_COLUMNS, STATE_COLUMNS, TRACKED_PROPERTIES
 
 HERO_KEY = ["game", "name"]
@@ -39,52 +39,52 @@ def _parsed(column: str, kind: str) -> F.Column:
     return F.expr(f"CASE WHEN `{column}` IS NOT NULL THEN named_struct('v', {value}) END")
 
 
-def snapshot_states(feed: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def snapshot_states(feed: DataFrame, ranges: int | None = None) -> DataFrame:
     """Every valid message with the hero's typed state after it (nulls where unparsed).
 
-    Keeps the ``_bucket`` column; it is the time bucket of the scan.
+    Messages are dealt out by hero and time as raw lines, so properties are
+    extracted and parsed once, by as many tasks as there are ranges, however
+    few files the topic has.  Keeps the ``_range`` column.
     """
-    changes = hero_state_changes(feed)
+    messages = cut_into_ranges(hero_messages(feed), HERO_KEY, MESSAGE_ORDER, ranges)
     filled = running(
-        changes,
+        state_changes(messages, RANGE),
         keys=HERO_KEY,
         order=MESSAGE_ORDER,
-        bucket=time_bucket(F.col("eventTime"), bucket_seconds),
         specs=[Running(column, "last", _parsed(column, kind)) for _, column, kind in TRACKED_PROPERTIES],
-        materialize=False,
     )
     typed = [F.col(column)["v"].alias(column) for column in STATE_COLUMNS]
-    return filled.select("game", "name", *typed, "eventTime", "partition", "offset", BUCKET)
+    return filled.select("game", "name", *typed, "eventTime", "partition", "offset", RANGE)
 
 
 def _complete() -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in STATE_COLUMNS])
 
 
-def hero_snapshots(
-    feed: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, keep_bucket: bool = False
-) -> DataFrame:
-    """One typed snapshot per valid hero message whose state is complete."""
-    snapshots = snapshot_states(feed, bucket_seconds).filter(_complete())
-    return snapshots if keep_bucket else snapshots.select(*SNAPSHOT_COLUMNS)
+def hero_snapshots(feed: DataFrame, ranges: int | None = None, keep_range: bool = False) -> DataFrame:
+    """One typed snapshot per valid hero message whose state is complete.
+
+    With ``keep_range`` the ``_range`` column stays, so that later scans per
+    hero need not cut the rows into ranges again.
+    """
+    snapshots = snapshot_states(feed, ranges).filter(_complete())
+    return snapshots if keep_range else snapshots.select(*SNAPSHOT_COLUMNS)
 
 
-def health_gains(
-    snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, materialize: bool = True
-) -> DataFrame:
+def health_gains(snapshots: DataFrame, ranges: int | None = None, written: bool = False) -> DataFrame:
     """Health increases between consecutive snapshots of each hero.
 
     The health before a hero's first snapshot counts as -1, and every
     snapshot, drops included, becomes the next previous value.  Pass
-    ``materialize=False`` when ``snapshots`` is a written table.
+    ``written`` when ``snapshots`` is a written table.
     """
     with_previous = running(
-        snapshots,
+        snapshots.select(*HERO_KEY, *MESSAGE_ORDER, "health", *same_ranges(snapshots)),
         keys=HERO_KEY,
         order=MESSAGE_ORDER,
-        bucket=time_bucket(F.col("eventTime"), bucket_seconds),
         specs=[Running("_previous", "last", F.col("health"), include_current=False)],
-        materialize=materialize,
+        ranges=ranges,
+        written=written,
     )
     change = F.col("health") - F.coalesce(F.col("_previous"), F.lit(HEALTH_BEFORE_FIRST))
     return (

@@ -1,23 +1,23 @@
-"""Running values over ordered rows of a key, split into time buckets.
+"""Running values over ordered rows of a key, split into ranges of rows.
 
 Hero state, health deltas, team totals and watermarks are all running
 values over one key's rows in event order: the last non-null value, a
 running sum or a running maximum.  A plain ``Window.partitionBy(key)``
 would put every row of a key into one task, and one long game can hold a
-large share of all rows.  Here each key's rows are cut into time buckets:
+large share of all rows.  Here the rows of all keys, in order, are cut into
+ranges of about equally many rows, however busy a key or a minute is:
 
-1. every (key, bucket) is summarised in parallel (last value, sum, max);
-2. a window over the small per-key list of bucket summaries gives each
-   bucket the value carried in from all earlier buckets;
-3. a window over (key, bucket) combines the rows of the bucket with that
+1. every (key, range) is summarised in parallel (last value, sum, max);
+2. a window over the small per-key list of range summaries gives each
+   range the value carried in from the ranges before (or after) it;
+3. a window over (key, range) combines the rows of the range with that
    carry-in.
 
-Tasks are bounded by a bucket's rows, not a key's rows.  Rows that are
-costly to produce, such as the output of an earlier scan, are written once
-as a table in the shared folder, so both branches read them without
-recomputing them; chains of scans never recompute earlier ones.  Whole
-rows are shuffled once, on (key, bucket); bucket summaries are combined
-map-side before their own small shuffle.
+A busy key lies in many ranges, a quiet one in one range with others.  The
+rows feed steps 1 and 3, so they are written once, with their range, as a
+table in the shared folder: nothing before the scan is computed twice, and
+lineage ends there.  The ranges of one scan serve later scans over the same
+keys and order.
 """
 
 from __future__ import annotations
@@ -31,22 +31,17 @@ from pyspark.sql import functions as F
 from matchlens.session import run_folder
 from matchlens.sources.sinks import write_table
 
-BUCKET = "_bucket"
-
-DEFAULT_BUCKET_SECONDS = 900
-
-
-def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
-    """Whole number of ``seconds`` periods since the epoch."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+RANGE = "_range"
 
 
 @dataclass(frozen=True)
 class Running:
-    """One running value: ``kind`` is 'last' (last non-null), 'sum' or 'max'.
+    """One running value: ``kind`` is 'last' (last non-null), 'sum', 'max' or 'next'.
 
     With ``include_current`` false the value covers only earlier rows, so
-    'last' gives the previous non-null value.
+    'last' gives the previous non-null value.  'next' looks ahead: it is the
+    value of the key's next row, null after its last one; its source must
+    not be null.
     """
 
     name: str
@@ -63,39 +58,43 @@ _CARRY = {
 }
 
 
+def cut_into_ranges(rows: DataFrame, keys: list[str], order: list[str], ranges: int | None = None) -> DataFrame:
+    """Deal rows out by keys and order, and number the resulting ranges in ``_range``.
+
+    Rows with a null key are left out.  Without ``ranges`` the session's
+    shuffle settings decide how many there are.  The numbers hold only once
+    the rows are written, which ``running`` does.
+    """
+    keyed = rows.dropna(subset=keys)
+    places = [ranges] if ranges else []
+    return keyed.repartitionByRange(*places, *keys, *order).withColumn(RANGE, F.spark_partition_id())
+
+
 def running(
-    df: DataFrame,
+    rows: DataFrame,
     keys: list[str],
     order: list[str],
-    bucket: Column,
     specs: list[Running],
     *,
-    materialize: bool = True,
+    ranges: int | None = None,
+    written: bool = False,
 ) -> DataFrame:
     """Add one column per spec holding its running value in ``order`` within ``keys``.
 
-    A spec named like an existing column replaces it.  With
-    ``materialize`` the rows are written once before both branches read
-    them; pass false only when ``df`` is cheap to compute twice, such as
-    a decoded table scan.
+    A spec named like an existing column replaces it.  Rows that carry a
+    ``_range`` column from an earlier scan over the same keys and order keep
+    it; others are cut into ranges first.  Pass ``written`` when such rows
+    are a written table, which is then read as it is.
 
-    ``bucket`` must not decrease along ``order`` within a key (a time
-    bucket of the leading order column).  Key columns must not be null.
-    The result keeps a ``_bucket`` column and is hash-partitioned on
-    (keys, _bucket).  Bucket summaries are combined map-side, so only the
-    rows' own shuffle, on (keys, _bucket), moves whole rows.
+    The result keeps ``_range`` and is hash-partitioned on (keys, _range).
     """
     sources = [f"_src{i}" for i in range(len(specs))]
     carries = [f"_carry{i}" for i in range(len(specs))]
-    rows = df if BUCKET in df.columns else df.withColumn(BUCKET, bucket)
+    columns = [c for c in rows.columns if c != RANGE]
+    if RANGE not in rows.columns:
+        rows, written = cut_into_ranges(rows, keys, order, ranges), False
     rows = rows.select("*", *[spec.source.alias(src) for spec, src in zip(specs, sources)])
-    rows = rows.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in [*keys, BUCKET]]))
-    if materialize:
-        # The rows feed two branches (bucket summaries and the final
-        # windows), which would otherwise each compute them from the
-        # source.  Writing them once as a table in the shared folder
-        # computes them once, cuts the lineage there, and lets the summary
-        # branch read only its own columns.
+    if not written:
         rows = write_table(rows, run_folder(rows.sparkSession, "scans"))
 
     # Expressions are written as SQL text: one call per column keeps plan
@@ -103,37 +102,84 @@ def running(
     key_list = ", ".join(f"`{k}`" for k in keys)
     order_list = ", ".join(f"`{c}`" for c in order)
     position = f"named_struct({', '.join(f"'{c}', `{c}`" for c in order)})"
-    summaries = []
-    for spec, src in zip(specs, sources):
+    summaries, carried = [], []
+    per_key = f"OVER (PARTITION BY {key_list} ORDER BY `{RANGE}`"
+    for spec, src, carry in zip(specs, sources, carries):
         if spec.kind == "last":
             summary = f"max_by(`{src}`, CASE WHEN `{src}` IS NOT NULL THEN {position} END)"
+        elif spec.kind == "next":
+            summary = f"min_by(`{src}`, {position})"
         else:
             summary = f"{spec.kind}(`{src}`)"
         summaries.append(F.expr(summary).alias(src))
-    per_bucket = rows.groupBy(*keys, BUCKET).agg(*summaries)
-
-    earlier = f"OVER (PARTITION BY {key_list} ORDER BY `{BUCKET}` ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carry_in = per_bucket.select(
-        *keys,
-        BUCKET,
-        *[F.expr(f"{_CARRY[spec.kind].format(src)} {earlier}").alias(carry) for spec, src, carry in zip(specs, sources, carries)],
-    )
-    joined = rows.join(carry_in, on=[*keys, BUCKET], how="inner")
+        if spec.kind == "next":
+            carried.append(F.expr(f"lead(`{src}`) {per_key})").alias(carry))
+        else:
+            earlier = f"{per_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+            carried.append(F.expr(f"{_CARRY[spec.kind].format(src)} {earlier}").alias(carry))
+    carry_in = rows.groupBy(*keys, RANGE).agg(*summaries).select(*keys, RANGE, *carried)
+    joined = rows.join(carry_in, on=[*keys, RANGE], how="inner")
 
     outputs = []
     for spec, src, carry in zip(specs, sources, carries):
+        window = f"OVER (PARTITION BY {key_list}, `{RANGE}` ORDER BY {order_list}"
+        if spec.kind == "next":
+            outputs.append(F.expr(f"coalesce(lead(`{src}`) {window}), `{carry}`)").alias(spec.name))
+            continue
         end_row = "CURRENT ROW" if spec.include_current else "1 PRECEDING"
-        within = (
-            f"OVER (PARTITION BY {key_list}, `{BUCKET}` ORDER BY {order_list} "
-            f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end_row})"
-        )
-        running_value = f"{_CARRY[spec.kind].format(src)} {within}"
+        within = f"{_CARRY[spec.kind].format(src)} {window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end_row})"
         if spec.kind == "last":
-            value = f"coalesce({running_value}, `{carry}`)"
+            value = f"coalesce({within}, `{carry}`)"
         elif spec.kind == "sum":
-            value = f"coalesce({running_value}, 0) + coalesce(`{carry}`, 0)"
+            value = f"coalesce({within}, 0) + coalesce(`{carry}`, 0)"
         else:
-            value = f"greatest({running_value}, `{carry}`)"
+            value = f"greatest({within}, `{carry}`)"
         outputs.append(F.expr(value).alias(spec.name))
-    replaced = {spec.name for spec in specs} | {BUCKET}
-    return joined.select(*[c for c in df.columns if c not in replaced], BUCKET, *outputs)
+    replaced = {spec.name for spec in specs}
+    return joined.select(*[c for c in columns if c not in replaced], RANGE, *outputs)
+
+
+def latest_at(
+    events: DataFrame,
+    states: DataFrame,
+    keys: list[str],
+    event_time: str,
+    state_order: list[str],
+    name: str,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Every event with the latest state of its key at or before it, however old that is.
+
+    ``state_order`` names the states' time and what breaks ties among them.
+    ``name`` holds the state's remaining columns as a struct, null where the
+    key has no state yet.  Events and states form one sequence per key, in
+    which the last state is carried on, so no event is ever paired with more
+    than one state.  Both sides need the same key columns; events with a
+    null key are left out.
+    """
+    ties = [f"_tie{i}" for i in range(1, len(state_order))]
+    event_values = [c for c in events.columns if c not in keys]
+    state_values = [c for c in states.columns if c not in {*keys, *state_order}]
+    left = events.select(
+        *keys, F.col(event_time).alias("_time"), F.lit(True).alias("_is_event"), F.struct(*event_values).alias("_event")
+    )
+    right = states.select(
+        *keys,
+        F.col(state_order[0]).alias("_time"),
+        F.lit(False).alias("_is_event"),
+        *[F.col(c).alias(tie) for c, tie in zip(state_order[1:], ties)],
+        F.struct(*state_values).alias("_state"),
+    )
+    carried = running(
+        left.unionByName(right, allowMissingColumns=True),
+        keys=keys,
+        order=["_time", "_is_event", *ties],
+        specs=[Running("_state", "last", F.col("_state"))],
+        ranges=ranges,
+    )
+    return carried.filter("_is_event").select(*keys, "_event.*", F.col("_state").alias(name))
+
+
+def same_ranges(rows: DataFrame) -> list[str]:
+    """The range column, where rows carry one, for use in a selection."""
+    return [RANGE] if RANGE in rows.columns else []

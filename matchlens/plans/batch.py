@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import attributes, combat, decode, documents, heroes, metrics, quality, teams
-from matchlens.schemas import ATTACK_EFFICIENCY_SCHEMA
+from matchlens.operators import attributes, combat, decode, documents, heroes, matches, metrics, quality, teams
+from matchlens.schemas import ATTACK_EFFICIENCY_SCHEMA, SNAPSHOT_COLUMNS
 from matchlens.session import prepare, run_folder
 from matchlens.sources.feeds import read_table, read_topic, table_path
 from matchlens.sources.sinks import parse_output, read_output, write_output, write_table
@@ -37,8 +37,8 @@ def hero_damage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Hero snapshots as a plan; scans over them write their input once before reading it twice."""
-    return heroes.hero_snapshots(hero_feed(spark, folder))
+    """Hero snapshots as a plan, in the ranges of rows they were computed in."""
+    return heroes.hero_snapshots(hero_feed(spark, folder), keep_range=True)
 
 
 def snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,9 @@ def hero_property_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hero_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot_table(spark, folder)
+    """Hero snapshots, written as a table and read back."""
+    rows = snapshots(spark, folder).select(*SNAPSHOT_COLUMNS)
+    return write_table(rows, run_folder(spark, "tables", "hero_snapshots"))
 
 
 def health_gains(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +97,7 @@ def primary_attribute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.team_positions(snapshot_table(spark, folder), materialize=False)
+    return teams.team_positions(snapshot_table(spark, folder))
 
 
 def team_polar_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,10 +153,26 @@ def attack_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_hero_summary(spark: SparkSession, folder: str) -> DataFrame:
     table = snapshot_table(spark, folder)
-    gains = heroes.health_gains(table, materialize=False)
+    gains = heroes.health_gains(table, written=True)
     return combat.match_hero_summary(table, gains, hero_damage(spark, folder))
 
 
+def combat_context(spark: SparkSession, folder: str) -> DataFrame:
+    return matches.combat_context(hero_damage(spark, folder), snapshots(spark, folder))
+
+
+def hero_kda(spark: SparkSession, folder: str) -> DataFrame:
+    return matches.hero_kda(combat_events(spark, folder))
+
+
+def match_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return matches.match_timeline(snapshot_table(spark, folder), hero_damage(spark, folder))
+
+
+def map_presence(spark: SparkSession, folder: str) -> DataFrame:
+    return matches.map_presence(snapshots(spark, folder))
+
+
 def result_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Attack efficiency written as JSON output records, read back and parsed."""
     output = run_folder(spark, "output", "attack_efficiency")

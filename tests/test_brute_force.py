@@ -6,27 +6,35 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.operators import heroes, teams
+from matchlens.operators import attributes, heroes, teams
 from matchlens.operators.documents import language_state
+from matchlens.operators.scan import RANGE
 from matchlens.plans import batch, streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_folder
+from tests.feeds import AXE, initialize, topic, update
 
 SCALE = "sf0.001"
 
 
 def test_late_combat_rows(spark):
-    folder = data_folder(SCALE)
+    """Every row is offered to each of its windows, which close once the watermark reaches their end."""
+    folder = data_folder("sf0.01")
     hits = batch.hero_damage_events(spark, folder).toPandas()
+    minute, hour = pd.Timedelta(minutes=1), pd.Timedelta(hours=1)
     expected = []
     for _, rows in hits.sort_values(["partition", "offset"]).groupby("partition"):
-        latest = None
+        watermark = pd.Timestamp.min
         for row in rows.itertuples(index=False):
-            if latest is not None and row.combatTime < latest - pd.Timedelta(minutes=2):
-                expected.append((row.partition, row.offset))
-            latest = row.combatTime if latest is None else max(latest, row.combatTime)
-    got = batch.late_combat_rows(spark, folder).select("partition", "offset").toPandas()
-    assert sorted(map(tuple, got.itertuples(index=False, name=None))) == sorted(expected)
+            sliding = [row.combatTime.floor("min") - k * minute for k in range(5)]
+            lost = sorted(start for start in sliding if start + 5 * minute <= watermark)
+            of_hour = row.combatTime.floor("h")
+            if lost or of_hour + hour <= watermark:
+                expected.append((row.partition, row.offset, tuple(lost), of_hour if of_hour + hour <= watermark else None))
+            watermark = max(watermark, row.combatTime - 2 * minute)
+    rows = batch.late_combat_rows(spark, folder).select("partition", "offset", "lost_windows", "lost_hour").collect()
+    assert len(expected) > 0
+    assert sorted((r[0], r[1], tuple(r[2]), r[3]) for r in rows) == sorted(expected, key=lambda r: r[:2])
 
 
 def _positions_by_simulation(snapshots: pd.DataFrame) -> list[tuple]:
@@ -75,19 +83,23 @@ def test_benchmark_run_counts_every_input_row(spark):
     assert report["num_records"] == streams.attack_efficiency_stream(spark, folder).count()
 
 
-@pytest.mark.parametrize("seconds", [60, 7200])
-def test_bucket_width_never_changes_results(spark, seconds):
-    """Short buckets force many carries between buckets; long ones almost none."""
+@pytest.mark.parametrize("ranges", [1, 23])
+def test_number_of_ranges_never_changes_results(spark, ranges):
+    """Many ranges force carries within every hero; one range needs none."""
     feed = batch.hero_feed(spark, data_folder(SCALE))
     default = heroes.hero_snapshots(feed)
-    other = heroes.hero_snapshots(feed, bucket_seconds=seconds)
-    columns = default.columns
-    assert_same_rows(other.toPandas(), default.toPandas(), columns)
-    assert_same_rows(
-        heroes.health_gains(other, bucket_seconds=seconds).toPandas(), heroes.health_gains(default).toPandas(),
-        ["game", "name", "hpChange", "eventTime", "partition", "offset"],
-    )
-    assert_same_rows(
-        teams.team_total_level(other, bucket_seconds=seconds).toPandas(), teams.team_total_level(default).toPandas(),
-        ["game", "teamNumber", "totalLevel", "eventTime", "partition", "offset"],
-    )
+    other = heroes.hero_snapshots(feed, ranges=ranges)
+    assert_same_rows(other.toPandas(), default.toPandas(), default.columns)
+    for job in [heroes.health_gains, teams.team_total_level, attributes.primary_attribute]:
+        expected = job(default)
+        assert_same_rows(job(other, ranges=ranges).toPandas(), expected.toPandas(), expected.columns)
+
+
+def test_a_busy_minute_is_spread_over_ranges(spark):
+    """One hero with thousands of made-up messages in one second: tasks share them and the state is right."""
+    start = initialize(1, AXE, [0, 1, 0, 500, 0, 100, 100, 0.5, 0.5, 2, 40, 44, 20, 20, 20])
+    feed = topic(spark, "hero", [(start, 0), *[(update(1, AXE, "m_iHealth", n), 1) for n in range(4000)]])
+    rows = heroes.hero_snapshots(feed, ranges=8, keep_range=True)
+    sizes = [r["count"] for r in rows.groupBy(RANGE).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1500
+    assert rows.filter("eventTime > (SELECT timestamp'2026-05-02 06:00:00')").filter("health <> offset - 1").count() == 0

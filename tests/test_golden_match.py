@@ -58,8 +58,8 @@ def test_primary_attribute(snapshots):
     }
 
 
-def test_primary_attribute_with_short_buckets(snapshots):
-    records = attributes.primary_attribute(snapshots, bucket_seconds=30).collect()
+def test_primary_attribute_with_short_ranges(snapshots):
+    records = attributes.primary_attribute(snapshots, ranges=5).collect()
     assert sorted((r["name"], r["attribute"], r["eventTime"]) for r in records) == sorted(
         [
             (AXE, "strength", at(0)),

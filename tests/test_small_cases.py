@@ -229,7 +229,7 @@ def _brute_force(triples):
     st.lists(st.tuples(*[st.integers(-3, 12).map(float)] * 3), min_size=1, max_size=30),
     st.lists(st.integers(1, 29), max_size=6),
 )
-def test_bucket_functions_compose_to_the_sequential_rule(triples, cuts):
+def test_range_functions_compose_to_the_sequential_rule(triples, cuts):
     """Splitting a hero's snapshots anywhere and chaining the pieces gives the same records."""
     bounds = sorted({0, len(triples), *[c for c in cuts if c < len(triples)]})
     value, out = attributes.START_VALUE, []
