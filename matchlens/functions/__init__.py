@@ -3,17 +3,18 @@
 from matchlens.functions.geometry import convex_hull, polar_angle, polar_order, polygon_area
 from matchlens.functions.names import is_hero_unit, unify_name
 from matchlens.functions.text import (
+    is_json_object,
     is_plain_decimal,
     is_plain_int,
     plain_double,
     plain_float,
     plain_int,
-    tokens,
 )
 
 __all__ = [
     "convex_hull",
     "is_hero_unit",
+    "is_json_object",
     "is_plain_decimal",
     "is_plain_int",
     "plain_double",
@@ -22,6 +23,5 @@ __all__ = [
     "polar_angle",
     "polar_order",
     "polygon_area",
-    "tokens",
     "unify_name",
 ]

@@ -37,11 +37,6 @@ def token_at(line: Column, count: Column, index: int) -> Column:
     return F.when(count > index, F.substring_index(F.substring_index(line, SEPARATOR, index + 1), SEPARATOR, -1))
 
 
-def tokens(line: Column) -> Column:
-    """All tokens of a line as an array, inner empty tokens kept."""
-    return F.split(line, SEPARATOR, -1)
-
-
 def is_plain_int(text: Column) -> Column:
     """True when text is an optional '-' and digits that fit a 32-bit int."""
     return F.coalesce(text.rlike(PLAIN_INT) & text.try_cast("int").isNotNull(), F.lit(False))
@@ -87,3 +82,14 @@ def plain_float_sql(column: str) -> str:
 def f32(value: Column) -> Column:
     """Round to the nearest 32-bit float, as float arithmetic does after each step."""
     return value.cast("float")
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object, with nothing but white space around it.
+
+    The text is read once as the only element of a list and once as a
+    member of an object: text that leaves its place in the one breaks the other.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.get_json_object(F.concat(F.lit('{"text":'), text, F.lit(',"end":1}')), "$.end") == "1"
+    return F.coalesce(text.rlike(r"(?s)^\s*\{.*\}\s*$") & alone & closed, F.lit(False))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.text import message_text
+from matchlens.functions.text import is_json_object, message_text
 
 # Rank error of the approximate percentiles, as a fraction of the count.
 PERCENTILE_ACCURACY = 10_000
@@ -25,16 +25,16 @@ TERMINATED = "terminated"
 FULL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)?$"
 
 
-def _event_time(value: Column) -> Column:
+def stated_event_time(value: Column) -> Column:
     """The ``eventTime`` string of a JSON object value, parsed; null when absent or not a full timestamp."""
     text = message_text(value)
     stated = F.get_json_object(text, "$.eventTime")
-    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$") & stated.rlike(FULL_TIME), stated.try_cast("timestamp"))
+    return F.when(stated.rlike(FULL_TIME) & is_json_object(text), stated.try_cast("timestamp"))
 
 
 def output_record_latency(records: DataFrame) -> DataFrame:
     """Per output record: write time, event time and their difference in whole milliseconds."""
-    event_time = _event_time(F.col("value"))
+    event_time = stated_event_time(F.col("value"))
     return records.select(
         "partition",
         "offset",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import attributes, combat, decode, documents, heroes, matches, metrics, quality, teams
+from matchlens.operators import archive, attributes, combat, decode, documents, heroes, matches, metrics, quality, teams
 from matchlens.schemas import ATTACK_EFFICIENCY_SCHEMA, SNAPSHOT_COLUMNS
 from matchlens.session import prepare, run_folder
 from matchlens.sources.feeds import read_table, read_topic, table_path
@@ -193,6 +193,11 @@ def latency_summary(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.latency_summary(result_feed(spark, folder))
 
 
+def output_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of an archive that holds one typed table per query, written on the way."""
+    return archive.archive_results(result_feed(spark, folder), run_folder(spark, "archive"))
+
+
 def throughput_summary(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return metrics.throughput_summary(read_table(spark, folder, "query_events"))

@@ -1,128 +1,163 @@
 """Stream jobs: each reads topic tables as streams from the start and returns what it wrote.
 
 The topics are read with the file source over the tables' record
-columns, all present rows in the first micro-batch; the same jobs run on
-Kafka sources with ``read_kafka_stream``.  Each job starts its query with
-a new checkpoint under the session's shared folder, runs until the input
-is consumed, and returns its output read back as a table.
+columns; the same jobs run on Kafka sources with ``read_kafka_stream``.
+Each job runs until the input is consumed and returns its output read back
+as a table.
+
+Every job takes two more arguments.  ``run`` names the folders of its
+output and checkpoint (``StreamFolders.at``): a job started again with them
+reads only what has arrived since, keeps its state, and returns all output
+so far.  Without it a job starts anew in folders of its own.  ``max_files``
+bounds the files of a micro-batch; without it all files present go into the
+first one.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlens.operators import combat, decode, heroes, metrics, teams
-from matchlens.operators.heroes import latest_snapshots
-from matchlens.schemas import SNAPSHOT_COLUMNS
 from matchlens.session import prepare
 from matchlens.sources.feeds import read_topic_stream
 from matchlens.sources.sinks import as_output_records, parse_output, read_output
-from matchlens.streaming import jobs
+from matchlens.streaming import jobs, state_table
 from matchlens.streaming.jobs import StreamFolders
 
-# Hash buckets of the hero state table; a micro-batch rewrites only the buckets it touches.
-STATE_TABLE_BUCKETS = 64
-
 # How long the benchmark run may take at most, in seconds.
 BENCHMARK_SECONDS = 600
 
 
-def hero_stream(spark: SparkSession, folder: str) -> DataFrame:
+def hero_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     prepare(spark)
-    return read_topic_stream(spark, folder, "hero_feed")
+    return read_topic_stream(spark, folder, "hero_feed", max_files)
 
 
-def combat_stream(spark: SparkSession, folder: str) -> DataFrame:
+def combat_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     prepare(spark)
-    return read_topic_stream(spark, folder, "combat_feed")
+    return read_topic_stream(spark, folder, "combat_feed", max_files)
 
 
-def _json_output(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+def _json_output(spark: SparkSession, rows: DataFrame, job: str, run: StreamFolders | None) -> DataFrame:
     """Run rows to the output topic as JSON records and parse them back."""
-    run = StreamFolders.new(spark, job)
+    run = run or StreamFolders.new(spark, job)
     jobs.finish(jobs.output_records_to_folder(rows, run))
     return parse_output(read_output(spark, run.output), rows.schema)
 
 
-def _hero_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.hero_updates(hero_stream(spark, folder))
+def _hero_updates(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return jobs.hero_updates(hero_stream(spark, folder, max_files))
 
 
-def hero_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = StreamFolders.new(spark, "hero_snapshots")
-    jobs.finish(jobs.table_to_folder(jobs.snapshots_of(_hero_updates(spark, folder)), run))
+def hero_snapshots_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    run = run or StreamFolders.new(spark, "hero_snapshots")
+    jobs.finish(jobs.table_to_folder(jobs.snapshots_of(_hero_updates(spark, folder, max_files)), run))
     return spark.read.parquet(run.output)
 
 
-def health_gains_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _json_output(spark, jobs.gains_of(_hero_updates(spark, folder)), "health_gains")
+def health_gains_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    return _json_output(spark, jobs.gains_of(_hero_updates(spark, folder, max_files)), "health_gains", run)
+
+
+def hero_basic_attributes_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    rows = heroes.basic_attributes(jobs.snapshots_of(_hero_updates(spark, folder, max_files)))
+    return _json_output(spark, rows, "hero_basic_attributes", run)
 
 
-def hero_basic_attributes_stream(spark: SparkSession, folder: str) -> DataFrame:
-    rows = heroes.basic_attributes(jobs.snapshots_of(_hero_updates(spark, folder)))
-    return _json_output(spark, rows, "hero_basic_attributes")
+def team_selection_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    rows = heroes.team_selection(jobs.snapshots_of(_hero_updates(spark, folder, max_files)))
+    return _json_output(spark, rows, "team_selection", run)
 
 
-def team_selection_stream(spark: SparkSession, folder: str) -> DataFrame:
-    rows = heroes.team_selection(jobs.snapshots_of(_hero_updates(spark, folder)))
-    return _json_output(spark, rows, "team_selection")
+def player_selection_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    rows = heroes.player_selection(jobs.snapshots_of(_hero_updates(spark, folder, max_files)))
+    return _json_output(spark, rows, "player_selection", run)
 
 
-def player_selection_stream(spark: SparkSession, folder: str) -> DataFrame:
-    rows = heroes.player_selection(jobs.snapshots_of(_hero_updates(spark, folder)))
-    return _json_output(spark, rows, "player_selection")
+def hero_world_position_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    rows = heroes.world_position(jobs.snapshots_of(_hero_updates(spark, folder, max_files)))
+    return _json_output(spark, rows, "hero_world_position", run)
 
 
-def hero_world_position_stream(spark: SparkSession, folder: str) -> DataFrame:
-    rows = heroes.world_position(jobs.snapshots_of(_hero_updates(spark, folder)))
-    return _json_output(spark, rows, "hero_world_position")
+def primary_attribute_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    return _json_output(spark, jobs.attribute_records_of(_hero_updates(spark, folder, max_files)), "primary_attribute", run)
 
 
-def primary_attribute_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _json_output(spark, jobs.attribute_records_of(_hero_updates(spark, folder)), "primary_attribute")
+def _team_updates(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return jobs.team_updates(_hero_updates(spark, folder, max_files))
 
 
-def _team_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.team_updates(_hero_updates(spark, folder))
+def team_total_level_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    return _json_output(spark, jobs.team_levels_of(_team_updates(spark, folder, max_files)), "team_total_level", run)
 
 
-def team_total_level_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _json_output(spark, jobs.team_levels_of(_team_updates(spark, folder)), "team_total_level")
+def team_positions_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    return _json_output(spark, jobs.team_positions_of(_team_updates(spark, folder, max_files)), "team_positions", run)
 
 
-def team_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _json_output(spark, jobs.team_positions_of(_team_updates(spark, folder)), "team_positions")
+def team_territory_area_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    hulls = teams.team_convex_hull(jobs.team_positions_of(_team_updates(spark, folder, max_files)))
+    return _json_output(spark, teams.team_territory_area(hulls), "team_territory_area", run)
 
 
-def team_territory_area_stream(spark: SparkSession, folder: str) -> DataFrame:
-    hulls = teams.team_convex_hull(jobs.team_positions_of(_team_updates(spark, folder)))
-    return _json_output(spark, teams.team_territory_area(hulls), "team_territory_area")
+def _hero_damage_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return combat.hero_damage_events(decode.decode_combat(combat_stream(spark, folder, max_files)))
 
 
-def _hero_damage_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return combat.hero_damage_events(decode.decode_combat(combat_stream(spark, folder)))
+def damage_events_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    rows = combat.damage_events(decode.decode_combat(combat_stream(spark, folder, max_files)))
+    return _json_output(spark, rows, "damage_events", run)
 
 
-def damage_events_stream(spark: SparkSession, folder: str) -> DataFrame:
-    rows = combat.damage_events(decode.decode_combat(combat_stream(spark, folder)))
-    return _json_output(spark, rows, "damage_events")
+def damage_sliding_window_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    hits = _hero_damage_stream(spark, folder, max_files).withWatermark("combatTime", jobs.WINDOW_WATERMARK)
+    return _json_output(spark, combat.damage_sliding_window(hits), "damage_sliding_window", run)
 
 
-def damage_sliding_window_stream(spark: SparkSession, folder: str) -> DataFrame:
-    hits = _hero_damage_stream(spark, folder).withWatermark("combatTime", jobs.WINDOW_WATERMARK)
-    return _json_output(spark, combat.damage_sliding_window(hits), "damage_sliding_window")
+def match_end_report_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    """One row per ended match, whose state the job then drops."""
+    messages = decode.decode_hero(hero_stream(spark, folder, max_files))
+    events = decode.decode_combat(combat_stream(spark, folder, max_files))
+    return _json_output(spark, jobs.match_reports(messages, events), "match_end_report", run)
 
 
-def damage_tumbling_window_stream(spark: SparkSession, folder: str) -> DataFrame:
+def damage_tumbling_window_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
     """Hourly totals in update mode; the latest emitted row per window and attacker counts."""
-    hits = _hero_damage_stream(spark, folder).withWatermark("combatTime", jobs.WINDOW_WATERMARK)
+    hits = _hero_damage_stream(spark, folder, max_files).withWatermark("combatTime", jobs.WINDOW_WATERMARK)
     totals = combat.damage_tumbling_window(hits)
-    run = StreamFolders.new(spark, "damage_tumbling_window")
+    run = run or StreamFolders.new(spark, "damage_tumbling_window")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         jobs.replace_batch(as_output_records(batch), run.output, batch_id)
@@ -140,77 +175,68 @@ def damage_tumbling_window_stream(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-def raw_passthrough_stream(spark: SparkSession, folder: str) -> DataFrame:
+def raw_passthrough_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
     """Raw hero messages copied to the output topic as they are."""
-    run = StreamFolders.new(spark, "raw_passthrough")
-    raw = hero_stream(spark, folder).select(F.col("value").cast("string").alias("value"), F.current_timestamp().alias("timestamp"))
+    run = run or StreamFolders.new(spark, "raw_passthrough")
+    raw = hero_stream(spark, folder, max_files).select(F.col("value").cast("string").alias("value"), F.current_timestamp().alias("timestamp"))
     jobs.finish(jobs.table_to_folder(raw, run))
     return read_output(spark, run.output).select("value")
 
 
-def combat_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+def combat_ingest_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
     """Decoded combat events appended to a table, undecodable records to a quarantine table."""
-    run = StreamFolders.new(spark, "combat_ingest")
+    run = run or StreamFolders.new(spark, "combat_ingest")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # two tables from one reading of the topic
         jobs.replace_batch(decode.decode_combat(batch), run.output, batch_id)
         jobs.replace_batch(decode.combat_rejects(batch), run.quarantine, batch_id)
+        batch.unpersist()
 
-    jobs.finish(jobs.per_batch(combat_stream(spark, folder), run, ingest))
+    jobs.finish(jobs.per_batch(combat_stream(spark, folder, max_files), run, ingest))
     return spark.read.parquet(run.output).drop(jobs.BATCH_COLUMN)
 
 
-def hero_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+def hero_ingest_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
     """Hero property changes appended to a table, undecodable records to a quarantine table."""
-    run = StreamFolders.new(spark, "hero_ingest")
+    run = run or StreamFolders.new(spark, "hero_ingest")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # two tables from one reading of the topic
         jobs.replace_batch(decode.hero_property_changes(batch), run.output, batch_id)
         jobs.replace_batch(decode.hero_rejects(batch), run.quarantine, batch_id)
+        batch.unpersist()
 
-    jobs.finish(jobs.per_batch(hero_stream(spark, folder), run, ingest))
+    jobs.finish(jobs.per_batch(hero_stream(spark, folder, max_files), run, ingest))
     return spark.read.parquet(run.output).drop(jobs.BATCH_COLUMN)
 
 
-def merge_latest(spark: SparkSession, snapshots: DataFrame, table: str, buckets: int = STATE_TABLE_BUCKETS) -> None:
-    """Upsert each hero's latest snapshot into a table bucketed by hero.
-
-    Only the buckets the batch touches are read and rewritten.  A row is
-    replaced only by a later snapshot in message order, so replaying a
-    batch or receiving late messages never rolls a hero back.
-    """
-    bucket = F.pmod(F.hash("game", "name"), F.lit(buckets)).alias("bucket")
-    updates = latest_snapshots(snapshots).select("*", bucket)
-    touched = [row.bucket for row in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        current = spark.read.parquet(table).filter(F.col("bucket").isin(touched))
-    except AnalysisException as missing:
-        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        current = updates.limit(0)
-    merged = latest_snapshots(current.select(*SNAPSHOT_COLUMNS).unionByName(updates.select(*SNAPSHOT_COLUMNS)))
-    merged = merged.select("*", bucket).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-
-
-def hero_current_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    run = StreamFolders.new(spark, "hero_current_state")
+def hero_current_state_upsert(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    run = run or StreamFolders.new(spark, "hero_current_state")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, run.output)
+        state_table.add_batch(batch, run.output, batch_id)
 
-    jobs.finish(jobs.per_batch(jobs.snapshots_of(_hero_updates(spark, folder)), run, upsert))
-    return spark.read.parquet(run.output).select(*SNAPSHOT_COLUMNS)
+    jobs.finish(jobs.per_batch(jobs.snapshots_of(_hero_updates(spark, folder, max_files)), run, upsert))
+    return state_table.current_state(spark, run.output)
 
 
-def _attack_efficiency_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.attack_efficiency_stream(_hero_updates(spark, folder), _hero_damage_stream(spark, folder))
+def _attack_efficiency_rows(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return jobs.attack_efficiency_stream(_hero_updates(spark, folder, max_files), _hero_damage_stream(spark, folder, max_files))
 
 
-def attack_efficiency_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _json_output(spark, _attack_efficiency_rows(spark, folder), "attack_efficiency")
+def attack_efficiency_stream(
+    spark: SparkSession, folder: str, run: StreamFolders | None = None, max_files: int | None = None
+) -> DataFrame:
+    return _json_output(spark, _attack_efficiency_rows(spark, folder, max_files), "attack_efficiency", run)
 
 
 BENCHMARK_SCHEMA = T.StructType(

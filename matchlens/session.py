@@ -27,8 +27,17 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A match's events are summed up in each task before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Those that jobs apply to a session they are given.
+JOB_SETTINGS = [
+    "spark.sql.session.timeZone",
+    "spark.sql.streaming.stateStore.providerClass",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition",
+]
+
 
 def build_session(master: str | None = None, app: str = "matchlens", **conf: str) -> SparkSession:
     """A session with the recommended settings; ``conf`` overrides them."""
@@ -42,11 +51,8 @@ def build_session(master: str | None = None, app: str = "matchlens", **conf: str
 
 def prepare(spark: SparkSession) -> None:
     """Apply the runtime settings the jobs rely on to an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"],
-    )
+    for name in JOB_SETTINGS:
+        spark.conf.set(name, RECOMMENDED_CONF[name])
 
 
 def shared_root(spark: SparkSession) -> str:

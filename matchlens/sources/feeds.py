@@ -36,13 +36,13 @@ def read_topic_stream(
 ) -> DataFrame:
     """Parquet files of topic records in a folder, read as a stream, oldest files first.
 
-    With ``name`` only the file ``<name>.parquet`` of a folder of tables is
-    read.  Without a file limit every file present goes into the first
-    micro-batch; files added later arrive in later micro-batches.
+    With ``name`` only the topic's own files in a folder of tables are read,
+    those called ``<name>*.parquet``.  Without a file limit every file present
+    goes into the first micro-batch; files added later arrive in later ones.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

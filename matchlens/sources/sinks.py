@@ -29,16 +29,15 @@ def write_output(rows: DataFrame, folder: str) -> None:
     as_output_records(rows).write.mode("append").parquet(folder)
 
 
-def write_output_kafka(rows: DataFrame, bootstrap_servers: str, topic: str) -> None:
+def kafka_sink_options(bootstrap_servers: str, topic: str, **extra: str) -> dict[str, str]:
+    """Options to write records to one topic; ``extra`` holds further producer options."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, **extra}
+
+
+def write_output_kafka(rows: DataFrame, bootstrap_servers: str, topic: str, **extra: str) -> None:
     """Append rows as output records to a Kafka topic; needs the Kafka connector."""
-    (
-        as_output_records(rows)
-        .select("value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .save()
-    )
+    options = kafka_sink_options(bootstrap_servers, topic, **extra)
+    as_output_records(rows).select("value").write.format("kafka").options(**options).save()
 
 
 def read_output(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlens.functions.names import unify_name
+from matchlens.functions.names import is_hero_unit, unify_name
 from matchlens.functions.text import plain_float, plain_int
-from matchlens.operators.combat import GAIN_REACH_SECONDS, WATERMARK_DELAY_SECONDS
+from matchlens.operators.combat import DAMAGE, GAIN_REACH_SECONDS, WATERMARK_DELAY_SECONDS
 from matchlens.operators.decode import hero_state_changes
 from matchlens.operators.heroes import world_x, world_y
 from matchlens.schemas import MESSAGE_ORDER, SNAPSHOT_COLUMNS, TRACKED_PROPERTIES
 from matchlens.session import run_folder
-from matchlens.sources.sinks import as_output_records
+from matchlens.sources.sinks import as_output_records, kafka_sink_options
 from matchlens.streaming.processors import (
     HERO_UPDATE_SCHEMA,
     TEAM_UPDATE_SCHEMA,
@@ -49,10 +49,15 @@ class StreamFolders:
     quarantine: str
 
     @staticmethod
-    def new(spark: SparkSession, job: str) -> StreamFolders:
-        root = run_folder(spark, "streams", job)
+    def at(root: str) -> StreamFolders:
+        """The folders of a job that is started again and again; each start goes on where the last one ended."""
         return StreamFolders(f"{root}/output", f"{root}/checkpoint", f"{root}/quarantine")
 
+    @staticmethod
+    def new(spark: SparkSession, job: str) -> StreamFolders:
+        """New folders for a single run."""
+        return StreamFolders.at(run_folder(spark, "streams", job))
+
 
 def hero_updates(feed: DataFrame) -> DataFrame:
     """Per complete hero snapshot: the snapshot, previous health and any new attribute record.
@@ -159,6 +164,38 @@ def attack_efficiency_stream(updates: DataFrame, hero_damage: DataFrame) -> Data
     )
 
 
+# The reach of a health gain; a longer silence of a game starts a new match.
+MATCH_SILENCE = f"{GAIN_REACH_SECONDS} seconds"
+
+
+def match_reports(hero_messages: DataFrame, combat_events: DataFrame) -> DataFrame:
+    """One row per match, once neither topic can bring anything more of it.
+
+    A match is a session of one game's events from both topics.  Its state
+    is a handful of totals, dropped when the match is emitted: when both
+    topics have passed its last event by the silence and the watermark delay.
+    """
+    messages = hero_messages.select("game", F.col("eventTime").alias("time"), "name", F.lit(1).alias("_messages"))
+    events = combat_events.select(
+        "game",
+        F.col("combatTime").alias("time"),
+        F.lit(1).alias("_events"),
+        F.when((F.col("combatType") == DAMAGE) & is_hero_unit(F.col("attacker")), F.col("value")).alias("_damage"),
+    )
+    both = messages.withWatermark("time", WINDOW_WATERMARK).unionByName(
+        events.withWatermark("time", WINDOW_WATERMARK), allowMissingColumns=True
+    )
+    matches = both.groupBy("game", F.session_window("time", MATCH_SILENCE)).agg(
+        F.min("time").alias("start_time"),
+        F.max("time").alias("end_time"),
+        F.count("_messages").alias("hero_messages"),
+        F.count("_events").alias("combat_events"),
+        F.size(F.collect_set("name")).cast("long").alias("heroes"),
+        F.coalesce(F.sum("_damage"), F.lit(0.0)).alias("hero_damage"),
+    )
+    return matches.drop("session_window")
+
+
 def finish(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query to stop and surface its failure."""
     query.awaitTermination()
@@ -180,6 +217,25 @@ def output_records_to_folder(rows: DataFrame, folders: StreamFolders, mode: str
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def output_records_to_kafka(
+    rows: DataFrame, folders: StreamFolders, bootstrap_servers: str, topic: str, mode: str = "append", **trigger
+) -> StreamingQuery:
+    """Start writing rows as JSON output records to a Kafka topic; needs the Kafka connector.
+
+    Kafka takes every record at least once: after a crash the last
+    micro-batch may be written again.
+    """
+    writer = (
+        as_output_records(rows)
+        .select("value")
+        .writeStream.format("kafka")
+        .options(**kafka_sink_options(bootstrap_servers, topic))
+        .option("checkpointLocation", folders.checkpoint)
+        .outputMode(mode)
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def table_to_folder(rows: DataFrame, folders: StreamFolders, **trigger) -> StreamingQuery:
     """Start appending rows to a parquet table folder, exactly once per batch."""
     writer = (

@@ -251,8 +251,11 @@ def test_event_times_must_be_full_timestamps(spark):
     from matchlens.operators import metrics
 
     values = ['{"eventTime":"2026-05-02T07:09:19.041Z"}', '{"eventTime":1777}', '{"eventTime":"12:30"}', '{"eventTime":"2026-05-02T07:09:19Z"} x']
+    # Made-up records that begin and end like one object but are not.
+    whole = '{"eventTime":"2026-05-02T07:09:19Z"}'
+    values += [f"{whole} {{}}", f'{whole}{{"a":1}}', f'{whole},{{"a":1}}', f'{whole},1,{{"a":2}}', f'{whole}],[{{}}', f'{whole},"b":{{"c":2}}', f" {whole}\n"]
     found = metrics.output_record_latency(topic(spark, "output", [(v, 0) for v in values])).orderBy("offset").collect()
-    assert [row.eventTime is not None for row in found] == [True, False, False, False]
+    assert [row.eventTime is not None for row in found] == [True, *[False] * 9, True]
 
 
 def test_declared_encoding_of_decoded_xml_is_ignored():

@@ -5,17 +5,21 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from matchlens.operators import heroes
+from matchlens.operators import decode, heroes
 from matchlens.plans import batch, streams
+from matchlens.sources import sinks
 from matchlens.sources.feeds import read_topic_stream
-from matchlens.streaming import jobs
+from matchlens.streaming import jobs, state_table
 from tests.compare import assert_same_rows
 from tests.conftest import data_folder
+from tests.feeds import initialize, topic
 
 SCALE = "sf0.001"
 
@@ -81,27 +85,126 @@ def test_raw_passthrough_copies_every_value(spark):
     assert_same_rows(copied, raw, ["value"])
 
 
-def test_snapshot_stream_resumes_after_restart(spark):
-    """Half the topic, stop, the other half, restart: the same snapshots as one table run."""
-    source = os.path.join(data_folder(SCALE), "hero_feed.parquet")
-    incoming = tempfile.mkdtemp(prefix="hero-topic-")
-    records = pq.read_table(source).sort_by([("timestamp", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
-    half = records.num_rows // 2
-    run = jobs.StreamFolders.new(spark, "restart_test")
-
-    def run_once():
-        updates = jobs.hero_updates(read_topic_stream(spark, incoming))
-        jobs.finish(jobs.table_to_folder(jobs.snapshots_of(updates), run))
-
-    pq.write_table(records.slice(0, half), os.path.join(incoming, "part-0.parquet"))
-    run_once()
-    first = spark.read.parquet(run.output).count()
-    pq.write_table(records.slice(half), os.path.join(incoming, "part-1.parquet"))
-    run_once()
-    resumed = spark.read.parquet(run.output).toPandas()
-    table = batch.hero_snapshots(spark, data_folder(SCALE)).toPandas()
-    assert 0 < first < len(table)
-    assert_same_rows(resumed, table, list(table.columns))
+def _split_topics(scale: str, incoming: str, piece: int, pieces: int) -> None:
+    """Add one of several equal stretches of time of both topics to a folder."""
+    for name in ["hero_feed", "combat_feed"]:
+        records = pq.read_table(os.path.join(data_folder(scale), f"{name}.parquet"))
+        records = records.sort_by([("timestamp", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
+        size = -(-records.num_rows // pieces)
+        pq.write_table(records.slice(piece * size, size), os.path.join(incoming, f"{name}-{piece}.parquet"))
+
+
+RESUMED = {
+    "hero_snapshots_stream": batch.hero_snapshots,
+    "hero_ingest_stream": batch.hero_property_changes,
+    "combat_ingest_stream": batch.combat_decode,
+    "damage_events_stream": batch.damage_events,
+    "damage_tumbling_window_stream": batch.damage_tumbling_window,
+}
+
+
+@pytest.mark.parametrize("name", sorted(RESUMED))
+def test_stream_resumes_after_a_stop(spark, name):
+    """Half of the topics, a stop, the other half, a new start: what one run over everything gives."""
+    incoming, run = tempfile.mkdtemp(prefix="topics-"), jobs.StreamFolders.new(spark, "resumed")
+    counts = []
+    for piece in range(2):
+        _split_topics(SCALE, incoming, piece, 2)
+        streamed = getattr(streams, name)(spark, incoming, run=run)
+        counts.append(streamed.count())
+    assert 0 < counts[0] < counts[1]
+    table = RESUMED[name](spark, data_folder(SCALE)).toPandas()
+    assert_same_rows(streamed.toPandas(), table, list(table.columns))
+
+
+def test_flagship_stream_resumes_after_a_stop(spark):
+    """Hits find gains that an earlier run read, and no row is written twice."""
+    incoming, run = tempfile.mkdtemp(prefix="topics-"), jobs.StreamFolders.new(spark, "resumed")
+    for piece in range(2):
+        _split_topics(SCALE, incoming, piece, 2)
+        resumed = streams.attack_efficiency_stream(spark, incoming, run=run)
+    whole = streams.attack_efficiency_stream(spark, data_folder(SCALE)).toPandas()
+    assert_same_rows(resumed.toPandas(), whole, list(whole.columns))
+
+
+def _ended_matches(spark, scale: str) -> tuple[list[tuple], int]:
+    """Ended matches, and how many are still open, by going through each game's events in time order."""
+    folder = data_folder(scale)
+    messages, events = batch.hero_decode(spark, folder).toPandas(), batch.combat_decode(spark, folder).toPandas()
+    silence, delay = pd.Timedelta(minutes=5), pd.Timedelta(minutes=2)
+    watermark = min(messages.eventTime.max(), events.combatTime.max()) - delay
+    seen = [(m.game, m.eventTime, m.name, None) for m in messages.itertuples()]
+    seen += [
+        (e.game, e.combatTime, None, e.value if e.combatType == "damage" and e.attacker.startswith("npc_dota_hero") else 0.0)
+        for e in events.itertuples()
+    ]
+    matches: list[list] = []
+    for event in sorted(seen, key=lambda e: e[:2]):
+        if not matches or matches[-1][-1][0] != event[0] or event[1] - matches[-1][-1][1] > silence:
+            matches.append([])
+        matches[-1].append(event)
+    ended = [
+        (m[0][0], m[0][1], m[-1][1], sum(e[2] is not None for e in m), sum(e[2] is None for e in m),
+         len({e[2] for e in m} - {None}), sum(e[3] or 0.0 for e in m))
+        for m in matches if m[-1][1] + silence <= watermark
+    ]
+    return ended, len(matches) - len(ended)
+
+
+@pytest.mark.parametrize("scale,pieces", [("odd", 1), ("sf0.01", 1), ("sf0.01", 3)])
+def test_match_reports(spark, scale, pieces):
+    """Every ended match once, over any number of starts."""
+    incoming, run = tempfile.mkdtemp(prefix="topics-"), jobs.StreamFolders.new(spark, "match_end")
+    for piece in range(pieces):
+        _split_topics(scale, incoming, piece, pieces)
+        reports = streams.match_end_report_stream(spark, incoming, run=run)
+    expected, _ = _ended_matches(spark, scale)
+    assert len(expected) > 0
+    assert_same_rows(reports.toPandas(), pd.DataFrame(expected, columns=reports.columns), reports.columns)
+
+
+def test_state_of_ended_matches_is_dropped(spark):
+    folder = data_folder("sf0.01")
+    feeds = decode.decode_hero(streams.hero_stream(spark, folder)), decode.decode_combat(streams.combat_stream(spark, folder))
+    query = jobs.finish(jobs.table_to_folder(jobs.match_reports(*feeds), jobs.StreamFolders.new(spark, "match_end")))
+    ended, still_open = _ended_matches(spark, "sf0.01")
+    state = query.lastProgress["stateOperators"][0]
+    assert (state["numRowsRemoved"], state["numRowsTotal"]) == (len(ended), still_open)
+
+
+def _hero_states(spark, health: dict[str, tuple[int, int]]):
+    """Snapshots of made-up heroes: name to (health, seconds)."""
+    texts = [(initialize(1, name, [0, 1, 0, hp, 0, 1, 1, 0, 0, 2, 4, 4, 2, 2, 2]), at) for name, (hp, at) in health.items()]
+    return heroes.hero_snapshots(topic(spark, "hero", texts))
+
+
+def test_state_table_survives_crashes_replays_and_late_messages(spark):
+    table = jobs.StreamFolders.new(spark, "state_table").output
+
+    def state() -> dict[str, int]:
+        return {row["name"]: row.health for row in state_table.current_state(spark, table).collect()}
+
+    batches = [{"a": (1, 10), "b": (2, 10)}, {"a": (3, 20)}, {"a": (4, 15), "c": (5, 1)}, {"b": (6, 30)}]
+    for batch_id, changed in enumerate(batches):
+        state_table.add_batch(_hero_states(spark, changed), table, batch_id, merge_every=2)
+        if batch_id == 1:
+            assert state() == {"a": 3, "b": 2}
+            # A merge that a crash left unfinished: files without a commit.
+            _hero_states(spark, {"z": (9, 99)}).write.parquet(f"{table}/merged/upto=2")
+    assert state() == {"a": 3, "b": 6, "c": 5}
+    state_table.add_batch(_hero_states(spark, batches[3]), table, 3, merge_every=2)
+    state_table.add_batch(_hero_states(spark, {"d": (7, 1)}), table, 4, merge_every=2)
+    assert state() == {"a": 3, "b": 6, "c": 5, "d": 7}
+
+
+def test_kafka_sink(spark):
+    """Records go to the topic as values; without the connector the job says so when it starts."""
+    assert sinks.kafka_sink_options("b:9092", "out", **{"kafka.acks": "all"}) == {
+        "kafka.bootstrap.servers": "b:9092", "topic": "out", "kafka.acks": "all"
+    }
+    rows, run = streams.hero_stream(spark, data_folder(SCALE)), jobs.StreamFolders.new(spark, "kafka")
+    with pytest.raises(AnalysisException, match="kafka"):
+        jobs.output_records_to_kafka(rows, run, "b:9092", "out")
 
 
 def write_in_order(table: pa.Table, folder: str, index: int) -> None:
