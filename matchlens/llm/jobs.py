@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm import (
     chat,
+    conversation_repair,
     decontamination,
     language,
     near_duplicates,
@@ -142,3 +143,8 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
         F.size("cut.removed").cast("long").alias("n_spans"),
         F.sha2("cut.kept", 256).alias("kept_sha256"),
     )
+
+
+def conversation_repair_report(messages: DataFrame) -> DataFrame:
+    """The faults of every conversation and the cheapest edits that repair it."""
+    return conversation_repair.repair_report(conversation_repair.repair_conversations(messages))
