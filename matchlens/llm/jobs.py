@@ -23,6 +23,7 @@ from matchlens.llm import (
     quality_rules,
     repeated_text,
     tokens,
+    whitening,
 )
 
 # Labelled documents that a classifier learns from, at most.
@@ -148,3 +149,14 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_repair_report(messages: DataFrame) -> DataFrame:
     """The faults of every conversation and the cheapest edits that repair it."""
     return conversation_repair.repair_report(conversation_repair.repair_conversations(messages))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest components of every embedding, one row per component."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(vectors)
+    rows = whitening.with_whitened(vectors, fitted).select("vec_id", "whitening.*")
+    error = F.lit(fitted.identity_error if fitted else None).cast("double")
+    return rows.select("vec_id", "n", "deviation", F.inline("components")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", error.alias("identity_error")
+    )
