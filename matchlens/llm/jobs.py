@@ -23,8 +23,10 @@ from matchlens.llm import (
     quality_rules,
     repeated_text,
     tokens,
+    warc,
     whitening,
 )
+from matchlens.session import run_folder
 
 # Labelled documents that a classifier learns from, at most.
 LABELLED_ROWS = 20_000
@@ -160,3 +162,16 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("vec_id", "n", "deviation", F.inline("components")).select(
         "vec_id", "component", "n", "deviation", "whitened", "explained", error.alias("identity_error")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a record of a web archive, written and read back."""
+    archives = run_folder(spark, "warc")
+    warc.write_archives(table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
