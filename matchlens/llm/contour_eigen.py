@@ -3,9 +3,10 @@
 An integral of shifted solves around an interval of the real line projects
 any vectors onto the eigenvectors whose eigenvalues lie inside it.  A few
 quadrature points do, as the projection is repeated and the components are
-extracted from the small projected problem each time.  How many eigenvalues
-an interval holds is known beforehand from the signs of pivots, so none is
-missed unnoticed.
+extracted from the small projected problem each time.  The signs of pivots
+tell how many eigenvalues lie above any point: that places each interval in
+the gaps around one eigenvalue, or around a few nearly equal ones, and shows
+that none is missed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ import numpy as np
 QUADRATURE_POINTS = 8
 MOST_ROUNDS = 30
 
+# Eigenvalues closer than this, relative to the largest possible one, share an interval.
+CLOSE = 1e-5
+
 
 def count_above(matrix: np.ndarray, shift: float) -> int:
     """How many eigenvalues exceed ``shift``: by Sylvester's law of inertia, the positive pivots of the shifted matrix."""
@@ -32,66 +36,74 @@ def count_above(matrix: np.ndarray, shift: float) -> int:
     return positive
 
 
-def _lower_end(matrix: np.ndarray, wanted: int, top: float) -> tuple[float, int]:
-    """A point below the ``wanted`` largest eigenvalues, in the gap under them, and how many lie above it.
+def _intervals(matrix: np.ndarray, wanted: int, top: float) -> list[tuple[float, float, int]]:
+    """Intervals that hold the ``wanted`` largest eigenvalues, from the top, and how many each holds.
 
-    Where the next eigenvalues are as good as equal to the last one wanted,
-    they are taken in as well, so the point never cuts a cluster.
+    The ends lie midway between neighbouring eigenvalues.  Those nearly equal
+    to the last one wanted are taken in as well.
     """
-    close = 1e-9 * top
 
-    def edge(count: int) -> float:
-        """The place of the eigenvalue number ``count`` from the top."""
-        low, high = -close, top
-        while high - low > close:
+    def place(number: int) -> float:
+        """Where the eigenvalue of this number from the top lies."""
+        low, high = -1e-9 * top, top
+        while high - low > 1e-9 * top:
             middle = (low + high) / 2
-            low, high = (middle, high) if count_above(matrix, middle) >= count else (low, middle)
+            low, high = (middle, high) if count_above(matrix, middle) >= number else (low, middle)
         return (low + high) / 2
 
-    last = edge(wanted)
-    while wanted < len(matrix):
-        following = edge(wanted + 1)
-        if last - following > 1e-3 * max(last, close):
-            return (last + following) / 2, wanted
-        wanted, last = wanted + 1, following
-    return -top, wanted
-
+    found: list[tuple[float, float, int]] = []
+    first = place(1)
+    high, last, inside, number = first + 0.1 * top, first, 1, 1
+    while number < len(matrix) and len(matrix) > 1:
+        number += 1
+        following = place(number)
+        if last - following > CLOSE * top:
+            low = (last + following) / 2
+            found.append((low, high, inside))
+            if number > wanted:
+                return found
+            high, inside = low, 0
+        last, inside = following, inside + 1
+    return [*found, (last - 0.1 * top, high, inside)]
 
-def largest_eigenpairs(matrix: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``wanted`` largest eigenvalues of a positive semidefinite matrix, falling, and their unit eigenvectors as columns.
 
-    Eigenvalues that are zero up to rounding are left out, so fewer may come back.
-    """
+def _project(matrix: np.ndarray, low: float, high: float, inside: int) -> np.ndarray:
+    """Orthonormal eigenvectors of the ``inside`` eigenvalues between two points."""
     size = len(matrix)
-    top = float(np.abs(matrix).sum(axis=1).max()) if size else 0.0  # no eigenvalue is larger
-    wanted = min(wanted, size)
-    if top > 0:
-        wanted = min(wanted, count_above(matrix, 1e-12 * top))
-    if top == 0 or wanted == 0:
-        return np.zeros(0), np.zeros((size, 0))
-    low, inside = _lower_end(matrix, wanted, top)
-    high = 1.01 * top
-    center, radius = (low + high) / 2, (high - low) / 2
     nodes, weights = np.polynomial.legendre.leggauss(QUADRATURE_POINTS)
     turns = np.exp(1j * np.pi * (nodes + 1) / 2)  # the upper half circle; the lower one mirrors it
-    shifts = center + radius * turns
-
-    basis = np.random.default_rng(0).standard_normal((size, min(size, inside + max(4, inside // 2))))
-    best = None
+    center, radius = (low + high) / 2, (high - low) / 2
+    basis = np.random.default_rng(0).standard_normal((size, min(size, inside + 4)))
+    best, vectors, chosen = np.inf, basis, []
     for _ in range(MOST_ROUNDS):
         projected = np.zeros_like(basis)
-        for shift, turn, weight in zip(shifts, turns, weights):
-            solved = np.linalg.solve(shift * np.eye(size) - matrix, basis.astype(complex))
+        for turn, weight in zip(turns, weights):
+            solved = np.linalg.solve((center + radius * turn) * np.eye(size) - matrix, basis.astype(complex))
             projected += weight / 2 * (radius * turn * solved).real
         basis, _ = np.linalg.qr(projected)
         values, small = np.linalg.eigh(basis.T @ matrix @ basis)
         basis = basis @ small
-        chosen = np.flatnonzero(values > low)[::-1]
-        error = np.abs(matrix @ basis[:, chosen] - basis[:, chosen] * values[chosen]).max(initial=0.0) / top
-        if len(chosen) == inside and (best is None or error < best[0]):
-            best = error, values[chosen], basis[:, chosen]
-        elif best is not None:
-            break  # rounding errors are all that is left
-    if best is None or best[0] > 1e-10:
-        raise ArithmeticError(f"found {len(chosen)} of {inside} eigenvalues above {low}")
-    return best[1][:wanted], best[2][:, :wanted]
+        chosen = np.flatnonzero((values > low) & (values < high))
+        if len(chosen) == inside:
+            error = np.abs(matrix @ basis[:, chosen] - basis[:, chosen] * values[chosen]).max()
+            if error >= best:
+                break  # rounding errors are all that is left
+            best, vectors = error, basis[:, chosen]
+    if best > 1e-10 * np.abs(matrix).sum():
+        raise ArithmeticError(f"found {len(chosen)} of {inside} eigenvalues between {low} and {high}")
+    return vectors
+
+
+def largest_eigenpairs(matrix: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``wanted`` largest eigenvalues of a positive semidefinite matrix, falling, and their unit eigenvectors as columns.
+
+    Eigenvalues that are zero up to rounding are left out, so fewer may come back.
+    """
+    top = float(np.abs(matrix).sum(axis=1).max(initial=0.0))  # no eigenvalue is larger
+    wanted = min(wanted, count_above(matrix, 1e-12 * top)) if top > 0 else 0
+    if wanted == 0:
+        return np.zeros(0), np.zeros((len(matrix), 0))
+    found = [_project(matrix, *interval) for interval in _intervals(matrix, wanted, top)]
+    basis, _ = np.linalg.qr(np.hstack(found))
+    values, small = np.linalg.eigh(basis.T @ matrix @ basis)
+    return values[::-1][:wanted], (basis @ small)[:, ::-1][:, :wanted]
