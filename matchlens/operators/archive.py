@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.text import is_json_object, message_text, plain_int
-from matchlens.operators.metrics import stated_event_time
+from matchlens.operators.metrics import full_time, stated_event_time
 from matchlens.schemas import POINTS, SNAPSHOT_SCHEMA
 from matchlens.sources.sinks import JSON_OPTIONS, write_table
 
@@ -101,3 +101,46 @@ def archive_results(records: DataFrame, folder: str) -> DataFrame:
     for _, query, _ in RESULTS:
         write_table(typed_results(found, query), f"{folder}/tables/{query}")
     return found.filter(F.col("query") != UNKNOWN).select(*INDEX_COLUMNS)
+
+
+# Totals closer than this are equal.
+DAMAGE_TOLERANCE = 0.01
+
+WINDOW_KEY = ["window_start", "attacker", "game"]
+
+
+def published_windows(records: DataFrame) -> DataFrame:
+    """The windowed damage totals on the output topic; of several for one window the latest written counts.
+
+    Records without a readable window start, an attacker, a game or a number
+    as their total are left out.
+    """
+    text = message_text(F.col("value"))
+    total = F.get_json_object(text, "$.damageTotal").try_cast("double")
+    found = records.filter(result_query(text) == "damage_sliding_window").select(
+        full_time(F.get_json_object(text, "$.window.start")).alias("window_start"),
+        F.get_json_object(text, "$.attacker").alias("attacker"),
+        plain_int(F.get_json_object(text, "$.game")).alias("game"),
+        F.when(F.abs(total) < float("inf"), total).alias("total"),
+        F.struct("timestamp", "partition", "offset").alias("written"),
+    )
+    return found.dropna().groupBy(*WINDOW_KEY).agg(F.max_by("total", "written").alias("published"))
+
+
+def compare_windows(windows: DataFrame, records: DataFrame) -> DataFrame:
+    """Every window that should be or is on the output topic, with both totals and how they compare."""
+    expected = windows.select(*WINDOW_KEY, F.col("damageTotal").alias("expected"))
+    both = expected.join(published_windows(records), on=WINDOW_KEY, how="full")
+    verdict = (
+        F.when(F.col("published").isNull(), "missing")
+        .when(F.col("expected").isNull(), "stray")
+        .when(F.abs(F.col("expected") - F.col("published")) < DAMAGE_TOLERANCE, "equal")
+        .otherwise("different")
+    )
+    return both.withColumn("verdict", verdict)
+
+
+def audit_counts(compared: DataFrame) -> DataFrame:
+    """Per game, how many windows are as they should be, differ, are missing or belong to nothing."""
+    verdicts = [F.count_if(F.col("verdict") == v).alias(v) for v in ("equal", "different", "missing", "stray")]
+    return compared.groupBy("game").agg(F.count("expected").alias("expected"), F.count("published").alias("published"), *verdicts)

@@ -134,3 +134,19 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     position = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
     latest = snapshots.groupBy(*HERO_KEY).agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), position).alias("s"))
     return latest.select("s.*")
+
+
+def property_history(changes: DataFrame, ranges: int | None = None) -> DataFrame:
+    """From when to when each property of each hero had each value.
+
+    A value holds from its change until the next different one; the last
+    has no end.  Of several changes at one time only the last counts, and a
+    change to the value already held begins nothing new.
+    """
+    keys = [*HERO_KEY, "property"]
+    at_once = F.struct("partition", "offset", "pair_index")
+    last = changes.groupBy(*keys, F.col("eventTime").alias("valid_from")).agg(F.max_by("value", at_once).alias("value"))
+    held = running(last, keys, ["valid_from"], [Running("_before", "last", F.col("value"), include_current=False)], ranges=ranges)
+    begun = held.filter("_before IS NULL OR value <> _before").drop("_before")
+    periods = running(begun, keys, ["valid_from"], [Running("valid_to", "next", F.col("valid_from"))])
+    return periods.select(*keys, "value", "valid_from", "valid_to")

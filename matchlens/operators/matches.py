@@ -1,4 +1,4 @@
-"""Reports on matches: what surrounded a hit, who scored, how teams progressed and where they were.
+"""Reports on matches: what surrounded a hit, who scored, how teams progressed, where they were and when they fought.
 
 A unit of the combat log and a hero entity of the change log are the same
 hero when their unified names agree.
@@ -14,6 +14,8 @@ from matchlens.operators.combat import DAMAGE
 from matchlens.operators.heroes import HERO_KEY, world_x, world_y
 from matchlens.operators.scan import Running, latest_at, running, same_ranges
 from matchlens.schemas import MESSAGE_ORDER
+from matchlens.session import run_folder
+from matchlens.sources.sinks import write_table
 
 DEATH = "death"
 
@@ -199,3 +201,112 @@ def map_presence(snapshots: DataFrame, ranges: int | None = None, written: bool
     # Per hero first, so that a much visited cell never gathers the names of all games.
     per_hero = lasting.groupBy(*cell, *HERO_KEY).agg(F.sum(F.coalesce(micros, F.lit(0))).alias("_micros"))
     return per_hero.groupBy(*cell).agg((F.sum("_micros") / 1_000_000).alias("seconds"), F.count("*").alias("heroes"))
+
+
+# A longer silence between two clashes of a game ends a fight.
+FIGHT_SILENCE_SECONDS = 10
+
+
+def unit_teams(snapshots: DataFrame) -> DataFrame:
+    """The last known team of every hero, by game and unified name."""
+    return snapshots.groupBy("game", unify_name(F.col("name")).alias("hero")).agg(
+        F.max_by("teamNumber", F.struct(*MESSAGE_ORDER)).alias("teamNumber")
+    )
+
+
+def _with_team(rows: DataFrame, teams: DataFrame, unit: str) -> DataFrame:
+    """Add the unified name and team of a unit column; rows whose unit has no team are left out."""
+    named = teams.select("game", F.col("hero").alias(f"{unit}Hero"), F.col("teamNumber").alias(f"{unit}Team"))
+    heroes = rows.filter(is_hero_unit(F.col(unit))).withColumn(f"{unit}Hero", unify_name(F.col(unit)))
+    return heroes.join(named, on=["game", f"{unit}Hero"])
+
+
+def team_fights(hero_damage: DataFrame, deaths: DataFrame, snapshots: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Every fight of every match, one row per team in it: its heroes, the damage they dealt and their deaths.
+
+    A clash is a hit between heroes of different teams.  A fight lasts as
+    long as a game's clashes follow each other within ten seconds.  Moments
+    of clashes are told apart into fights first; the clashes and the deaths
+    then find their fight by time.
+    """
+    spark = hero_damage.sparkSession
+    teams = write_table(unit_teams(snapshots), run_folder(spark, "tables", "unit_teams"))
+    hits = hero_damage.select("game", "attacker", "target", "value", F.col("combatTime").alias("time"))
+    clashes = _with_team(_with_team(hits, teams, "attacker"), teams, "target").filter("attackerTeam <> targetTeam")
+    clashes = write_table(clashes, run_folder(spark, "tables", "clashes"))
+
+    moments = running(
+        clashes.select("game", "time").distinct(), ["game"], ["time"], [Running("_before", "last", F.col("time"), include_current=False)], ranges=ranges
+    )
+    begins = F.col("_before").isNull() | (F.col("time") > F.col("_before") + F.expr(f"INTERVAL {FIGHT_SILENCE_SECONDS} SECONDS"))
+    begun = Running("start_time", "last", F.when(begins, F.col("time")))
+    moments = write_table(
+        running(moments, ["game"], ["time"], [begun]).select("game", "time", "start_time"), run_folder(spark, "tables", "fight_moments")
+    )
+    fights = moments.groupBy("game", "start_time").agg(F.max("time").alias("end_time"))
+
+    sides = F.array(
+        F.struct(F.col("attackerTeam").alias("teamNumber"), F.col("attackerHero").alias("hero"), F.col("value").alias("damage")),
+        F.struct(F.col("targetTeam").alias("teamNumber"), F.col("targetHero").alias("hero"), F.lit(0.0).alias("damage")),
+    )
+    fight_team = ["game", "start_time", "teamNumber"]
+    in_fight = (
+        clashes.select("game", "time", F.inline(sides))
+        .groupBy("game", "time", "teamNumber", "hero")
+        .agg(F.sum("damage").alias("damage"))
+        .join(moments, on=["game", "time"])
+        .groupBy(*fight_team, "hero")
+        .agg(F.sum("damage").alias("damage"))
+        .groupBy(*fight_team)
+        .agg(F.count("*").alias("heroes"), F.sum("damage").alias("damage"))
+    )
+    fallen = _with_team(deaths, teams, "target").select("game", "combatTime", F.col("targetTeam").alias("teamNumber"))
+    of_fight = latest_at(fallen, fights.withColumn("_start", F.col("start_time")), ["game"], "combatTime", ["_start"], "_fight", ranges)
+    lost = (
+        of_fight.filter("combatTime <= _fight.end_time")
+        .groupBy("game", F.col("_fight.start_time").alias("start_time"), "teamNumber")
+        .agg(F.count("*").alias("deaths"))
+    )
+    return (
+        in_fight.join(fights, on=["game", "start_time"])
+        .join(lost, on=fight_team, how="left")
+        .select("game", "start_time", "end_time", "teamNumber", "heroes", "damage", F.coalesce(F.col("deaths"), F.lit(0)).cast("long").alias("deaths"))
+    )
+
+
+def hero_performance_rank(summary: DataFrame, snapshots: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Experience and damage per minute of every hero in a match, ranked among all matches of that hero.
+
+    A rank is the share of performances that are no better.  Performances
+    without any length are not ranked.  A popular hero has one in most
+    matches, so equal figures are counted first, and the running count over
+    the figures is taken in ranges.  ``summary`` is read twice; pass a
+    written table.
+    """
+    spans = snapshots.groupBy(*HERO_KEY).agg(
+        ((F.unix_micros(F.max("eventTime")) - F.unix_micros(F.min("eventTime"))) / 60_000_000).alias("minutes")
+    )
+    rated = summary.join(spans, on=HERO_KEY).select(
+        *HERO_KEY,
+        "unified_name",
+        "minutes",
+        F.try_divide("final_xp", "minutes").alias("xpPerMinute"),
+        F.try_divide("damage_total", "minutes").alias("damagePerMinute"),
+    )
+    figures = {"xpPerMinute": "xpRank", "damagePerMinute": "damageRank"}
+    each = F.inline(F.array(*[F.struct(F.lit(rank).alias("rank"), F.col(figure).alias("figure")) for figure, rank in figures.items()]))
+    counted = rated.filter("minutes > 0").select("unified_name", each).groupBy("rank", "unified_name", "figure").agg(F.count("*").alias("times"))
+    so_far = running(counted, ["rank", "unified_name"], ["figure"], [Running("no_better", "sum", F.col("times"))], ranges=ranges)
+    performances = rated.groupBy("unified_name").agg(F.count_if(F.col("minutes") > 0).alias("performances"))
+    ranked = rated.join(performances, on="unified_name")
+    for figure, rank in figures.items():
+        places = so_far.filter(F.col("rank") == rank).select("unified_name", F.col("figure").alias(figure), F.col("no_better").alias(f"_{rank}"))
+        ranked = ranked.join(places, on=["unified_name", figure], how="left")
+    return ranked.select(
+        *HERO_KEY,
+        "unified_name",
+        "minutes",
+        *figures,
+        *[(F.col(f"_{rank}") / F.col("performances")).alias(rank) for rank in figures.values()],
+        "performances",
+    )

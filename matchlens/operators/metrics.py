@@ -25,11 +25,15 @@ TERMINATED = "terminated"
 FULL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)?$"
 
 
+def full_time(stated: Column) -> Column:
+    """The timestamp that a text states in full, else null."""
+    return F.when(stated.rlike(FULL_TIME), stated.try_cast("timestamp"))
+
+
 def stated_event_time(value: Column) -> Column:
     """The ``eventTime`` string of a JSON object value, parsed; null when absent or not a full timestamp."""
     text = message_text(value)
-    stated = F.get_json_object(text, "$.eventTime")
-    return F.when(stated.rlike(FULL_TIME) & is_json_object(text), stated.try_cast("timestamp"))
+    return F.when(is_json_object(text), full_time(F.get_json_object(text, "$.eventTime")))
 
 
 def output_record_latency(records: DataFrame) -> DataFrame:

@@ -173,6 +173,23 @@ def map_presence(spark: SparkSession, folder: str) -> DataFrame:
     return matches.map_presence(snapshots(spark, folder))
 
 
+def team_fights(spark: SparkSession, folder: str) -> DataFrame:
+    events = combat_events(spark, folder)
+    return matches.team_fights(combat.hero_damage_events(events), matches.hero_deaths(events), snapshots(spark, folder))
+
+
+def hero_performance_rank(spark: SparkSession, folder: str) -> DataFrame:
+    table = snapshot_table(spark, folder)
+    summary = combat.match_hero_summary(table, heroes.health_gains(table, written=True), hero_damage(spark, folder))
+    return matches.hero_performance_rank(write_table(summary, run_folder(spark, "tables", "match_hero_summary")), table)
+
+
+def hero_property_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of every hero property, written as a table and read back."""
+    history = heroes.property_history(hero_property_changes(spark, folder))
+    return write_table(history, run_folder(spark, "tables", "hero_property_history"))
+
+
 def result_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Attack efficiency written as JSON output records, read back and parsed."""
     output = run_folder(spark, "output", "attack_efficiency")
@@ -198,6 +215,14 @@ def output_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive.archive_results(result_feed(spark, folder), run_folder(spark, "archive"))
 
 
+def damage_result_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per game; every window that is not as it should be is written to a table with both totals."""
+    compared = archive.compare_windows(damage_sliding_window(spark, folder), result_feed(spark, folder))
+    compared = write_table(compared, run_folder(spark, "tables", "damage_windows"))
+    compared.filter("verdict <> 'equal'").write.parquet(run_folder(spark, "audit", "damage_windows"))
+    return archive.audit_counts(compared)
+
+
 def throughput_summary(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return metrics.throughput_summary(read_table(spark, folder, "query_events"))

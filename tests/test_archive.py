@@ -59,3 +59,28 @@ def test_fields_are_typed(spark):
     window = spark.read.parquet(f"{folder}/tables/damage_sliding_window").first()
     assert (window.record.offset, window.window.end, window.game, window.damageTotal) == (0, at(300), 7, 3.0)
     assert spark.read.parquet(f"{folder}/tables/team_territory_area").first().area == 2.5
+
+
+def test_audit_of_published_windows(spark):
+    """Made-up totals of 70, 100 and 30: one published twice, one wrong, one missing, one for no window, and unusable ones."""
+    starts = [f"2026-05-02T06:0{m}:00.000Z" for m in range(5)]
+
+    def result(start: int, total: object, **other: object) -> str:
+        window = {"start": starts[start], "end": "2026-05-02T07:00:00.000Z"}
+        return json.dumps({"window": window, "attacker": "a", "game": "1", "damageTotal": total} | other)
+
+    texts = [result(0, 50), result(0, 70.004), result(1, 90), result(3, 5), result(2, "lots"), result(2, 30, game=None), result(2, 30, window={"start": 5})]
+    records = topic(spark, "output", [(t, i) for i, t in enumerate(texts)])
+    windows = spark.createDataFrame([(at(60 * i), "a", 1, total) for i, total in enumerate([70.0, 100.0, 30.0])], "window_start timestamp, attacker string, game int, damageTotal double")
+    compared = archive.compare_windows(windows, records)
+    assert [tuple(r) for r in archive.audit_counts(compared).collect()] == [(1, 3, 3, 1, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_audit_adds_up(spark, scale):
+    folder = data_folder(scale)
+    rows = batch.damage_result_audit(spark, folder).collect()
+    assert sum(r.expected for r in rows) == batch.damage_sliding_window(spark, folder).count()
+    for r in rows:
+        assert r.expected == r.equal + r.different + r.missing
+        assert r.published == r.equal + r.different + r.stray

@@ -70,7 +70,7 @@ def test_combat_context(spark, tables):
 
 def test_hero_kda(spark, tables):
     folder, _, events = tables
-    deaths = {(e.game, e.attacker, e.target, e.combatTime) for e in events.itertuples() if e.combatType == "death" and _is_hero(e.target)}
+    deaths = _unit_deaths(events)
     hits = [e for e in events.itertuples() if e.combatType == "damage" and _is_hero(e.attacker)]
     points = defaultdict(lambda: [0, 0, 0])
     for game, killer, victim, time in deaths:
@@ -121,6 +121,69 @@ def test_map_presence(spark, tables):
     assert got.agg(F.sum("seconds")).first()[0] == pytest.approx(lifetimes.sum())
 
 
+def _unit_deaths(events: pd.DataFrame) -> set[tuple]:
+    return {(e.game, e.attacker, e.target, e.combatTime) for e in events.itertuples() if e.combatType == "death" and _is_hero(e.target)}
+
+
+def test_team_fights(spark, tables):
+    folder, snapshots, events = tables
+    team = {(s.game, unified(s.name)): s.teamNumber for s in snapshots.itertuples()}
+
+    def side(game, unit):
+        return team.get((game, unified(unit))) if _is_hero(unit) else None
+
+    fights: list[list] = []
+    for hit in _hero_damage(events).sort_values(["game", "combatTime"]).itertuples():
+        by, on = side(hit.game, hit.attacker), side(hit.game, hit.target)
+        if by is None or on is None or by == on:
+            continue
+        if not fights or fights[-1][-1].game != hit.game or hit.combatTime - fights[-1][-1].combatTime > pd.Timedelta(seconds=10):
+            fights.append([])
+        fights[-1].append(hit)
+    expected, fallen = [], _unit_deaths(events)
+    for fight in fights:
+        game, start, end = fight[0].game, fight[0].combatTime, fight[-1].combatTime
+        units = {unified(u) for hit in fight for u in (hit.attacker, hit.target)}
+        for number in {team[game, u] for u in units}:
+            deaths = sum(g == game and side(g, v) == number and start <= t <= end for g, _, v, t in fallen)
+            dealt = sum(hit.value for hit in fight if side(game, hit.attacker) == number)
+            expected.append((game, start, end, number, sum(team[game, u] == number for u in units), float(dealt), deaths))
+    got = batch.team_fights(spark, folder)
+    assert len(expected) > 0
+    assert_same_rows(got.toPandas(), pd.DataFrame(expected, columns=got.columns), got.columns)
+
+
+def test_hero_performance_rank(spark, tables):
+    folder, snapshots, _ = tables
+    minutes = snapshots.groupby(["game", "name"]).eventTime.agg(lambda t: (t.max() - t.min()).total_seconds() / 60)
+    rows = []
+    for r in batch.match_hero_summary(spark, folder).toPandas().itertuples():
+        length = minutes[r.game, r.name]
+        rows.append((r.game, r.name, r.unified_name, length, r.final_xp / length if length else None, r.damage_total / length if length else None))
+    expected = []
+    for row in rows:
+        peers = [r for r in rows if r[2] == row[2] and r[3]]
+        ranks = [sum(p[i] <= row[i] for p in peers) / len(peers) if row[3] else None for i in (4, 5)]
+        expected.append((*row, *ranks, len(peers)))
+    got = batch.hero_performance_rank(spark, folder)
+    assert_same_rows(got.toPandas(), pd.DataFrame(expected, columns=got.columns, dtype="object"), got.columns)
+
+
+def test_hero_property_history(spark, tables):
+    folder, _, _ = tables
+    changes = batch.hero_property_changes(spark, folder).toPandas().sort_values([*ORDER, "pair_index"], kind="stable")
+    expected = []
+    for key, rows in changes.groupby(["game", "name", "property"]):
+        periods: list[list] = []
+        for time, value in dict(zip(rows.eventTime, rows.value)).items():
+            if not periods or periods[-1][0] != value:
+                periods.append([value, time])
+        for (value, start), following in zip(periods, [*periods[1:], None]):
+            expected.append((*key, value, start, following and following[1]))
+    got = batch.hero_property_history(spark, folder)
+    assert_same_rows(got.toPandas(), pd.DataFrame(expected, columns=got.columns, dtype="object"), got.columns)
+
+
 def _start(game: int, hero: str, team: int, level: int = 1) -> str:
     return initialize(game, hero, [0, level, 100, 500, 0, 70, 70, 0, 0, team, 40, 44, 20, 20, 20])
 
