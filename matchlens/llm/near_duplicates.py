@@ -21,6 +21,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,6 @@ FRAGMENT_BYTES = 8 << 20
 SHARE_NGRAMS = 8_000_000
 PARTNERS_AT_ONCE = 64
 BUFFER_NGRAMS = 500_000
-COUNTS_HELD = 2_000_000
 
 
 def ngram_sets(block: list[bytes], size: int = NGRAM_WORDS) -> list[np.ndarray]:
@@ -116,53 +116,60 @@ def fragment_rows(fragments: int, kind: str) -> Callable:
 
 
 def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
-    """How many n-grams of each set some other set has too, in parts to be summed (``set_id, repeated``).
+    """How many n-grams of each set some other set has too (``set_id, repeated``), once for each buffer that holds the set.
 
-    A task adds up the counts of its fragments before it hands them on.
+    A buffer of sets asks every fragment about its own n-grams.  The answers
+    keep the form of the questions, a number per set, and meet again by
+    buffer, where they are added up.  So every set ends in one row, however
+    many fragments there are.
 
     Only 32 bits of a code travel.  Within a fragment they hardly ever
     coincide by chance, and if they do, the count is too high, never too low.
     """
     cutter = fragment_rows(fragments, "<u4")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = (codes for batch in batches for block in blocks(batch.column(0)) for codes in ngram_sets(block))
-        yield from cutter((0, set_id(codes), codes) for codes in sets)
+        first = TaskContext.get().partitionId() << 32
+        for number, rows in enumerate(cutter((0, set_id(codes), codes) for codes in sets), first):
+            yield rows.append_column("buffer", pa.array([number] * rows.num_rows, pa.int64()))
 
-    def repeated_in(parts: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        _, *columns = zip(*parts)
+    def answer(parts: Iterator[tuple]) -> pa.RecordBatch:
+        """The repeated n-grams of every set in one fragment, asked by the rows of all buffers."""
+        _, *columns, buffers = zip(*parts)
         names, counts, codes = (np.frombuffer(b"".join(column), kind) for column, kind in zip(columns, ("<i8", "<i4", "<u4")))
         _, first, owner = np.unique(names, return_index=True, return_inverse=True)
+        # Copies of a set do not make its n-grams repeated.
         once = np.zeros(len(names), bool)
         once[first] = True
         keep = np.repeat(once, counts)
-        codes, owner = codes[keep], np.repeat(owner, counts)[keep]
+        codes, owner_of_code = codes[keep], np.repeat(owner, counts)[keep]
         order = np.argsort(codes, kind="stable")
         same = codes[order][1:] == codes[order][:-1]
         again = np.append(False, same) | np.append(same, False)
-        repeated = np.bincount(owner[order[again]], minlength=len(first))
-        some = repeated > 0
-        return names[first][some], repeated[some]
-
-    def summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        names, place = np.unique(np.concatenate([c[0] for c in counted]), return_inverse=True)
-        repeated = np.bincount(place, np.concatenate([c[1] for c in counted]), len(names))
-        return pa.record_batch({"set_id": names, "repeated": repeated.astype(np.int64)})
+        repeated = np.bincount(owner_of_code[order[again]], minlength=len(first))[owner].astype("<i4")
+        ends = np.cumsum([len(asked) // 8 for asked in columns[0]])[:-1]
+        return pa.record_batch(
+            {
+                "buffer": pa.array(buffers, pa.int64()),
+                "sets": pa.array(columns[0], pa.binary()),
+                "repeated": pa.array([part.tobytes() for part in np.split(repeated, ends)], pa.binary()),
+            }
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
-        counted, size = [], 0
         for _, parts in groupby(rows, itemgetter(0)):
-            counted.append(repeated_in(parts))
-            size += len(counted[-1][0])
-            if size >= COUNTS_HELD:
-                yield summed(counted)
-                counted, size = [], 0
-        if counted:
-            yield summed(counted)
+            yield answer(parts)
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        names, place = np.unique(joined(answers, "sets", "<i8"), return_inverse=True)
+        repeated = np.bincount(place, joined(answers, "repeated", "<i4"), len(names))
+        return pa.table({"set_id": names, "repeated": repeated.astype(np.int64)})
 
-    cuts = docs.mapInArrow(run, FRAGMENT).repartition("fragment").sortWithinPartitions("fragment")
-    return cuts.mapInArrow(count, "set_id long, repeated long")
+    questions = docs.mapInArrow(ask, f"{FRAGMENT}, buffer long").repartition("fragment").sortWithinPartitions("fragment")
+    answers = questions.mapInArrow(count, "buffer long, sets binary, repeated binary")
+    return answers.groupBy("buffer").applyInArrow(add_up, "set_id long, repeated long")
 
 
 def overlaps(sets: DataFrame, pairs: DataFrame, shares: int) -> DataFrame:
@@ -255,7 +262,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     linkable = (
         repeated_ngrams(docs.select("text"), fragments)
         .groupBy("set_id")
-        .agg(F.sum("repeated").alias("repeated"))
+        .agg(F.max("repeated").alias("repeated"))
         .join(nodes, "set_id")
         .filter(f"100 * repeated >= {percent} * n")
         .select("set_id", "n", "first_key")

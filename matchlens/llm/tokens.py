@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import string
+import sys
 from array import array
-from functools import cache
+from types import ModuleType
 from unicodedata import is_normalized
 
 from pyspark.sql import DataFrame
@@ -26,16 +27,19 @@ def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@cache
 def tokenizers(path: str) -> tuple[Tokenizer, Tokenizer]:
     """The tokenizer of a file, and one for lower-case letters, which need no normalising and no splitting.
 
-    Loaded once for each Python process.
+    Loaded once for each Python process.  Tasks get this code by value, anew
+    each time, so what should outlast a task hangs on a module of the process.
     """
-    letters = Tokenizer.from_file(path)
-    letters.normalizer = None
-    letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-    return Tokenizer.from_file(path), letters
+    kept = vars(sys.modules.setdefault("matchlens_tokenizers", ModuleType("matchlens_tokenizers")))
+    if path not in kept:
+        letters = Tokenizer.from_file(path)
+        letters.normalizer = None
+        letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        kept[path] = Tokenizer.from_file(path), letters
+    return kept[path]
 
 
 class WordEncoder:
