@@ -43,6 +43,11 @@ BUFFER_NGRAMS = 500_000
 COUNTS_HELD = 2_000_000
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of freed memory; workers outlive their task, and later stages need the room."""
+    pa.default_memory_pool().release_unused()
+
+
 def ngram_sets(block: list[bytes], size: int = NGRAM_WORDS) -> list[np.ndarray]:
     """The sorted distinct n-gram codes of each text; all its words form one n-gram if they are fewer."""
     words = Words(block, NOT_SPACE, lower=True)
@@ -128,6 +133,7 @@ def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = (codes for batch in batches for block in blocks(batch.column(0)) for codes in ngram_sets(block))
         yield from cutter((0, set_id(codes), codes) for codes in sets)
+        release_memory()
 
     def repeated_in(parts: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
         _, *columns = zip(*parts)
@@ -160,6 +166,7 @@ def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
                 counted, size = [], 0
         if counted:
             yield summed(counted)
+        release_memory()
 
     cuts = docs.mapInArrow(run, FRAGMENT).repartition("fragment").sortWithinPartitions("fragment")
     return cuts.mapInArrow(count, "set_id long, repeated long")
@@ -246,6 +253,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                     "bytes": pa.array([len(t or "") for t in batch.column(1).to_pylist()], pa.int64()),
                 }
             )
+        release_memory()
 
     members = write_table(
         docs.mapInArrow(describe, f"`{key}` {key_kind}, n_shingles long, set_id long, bytes long"), run_folder(spark, "tables", "ngram_sets")
@@ -300,6 +308,7 @@ def _sets_of(docs: DataFrame, key: str, linkable: DataFrame) -> DataFrame:
                     "codes": pa.array([s.tobytes() for s in sets], pa.binary()),
                 }
             )
+        release_memory()
 
     sets = docs.select(F.xxhash64(key), "text").mapInArrow(run, "set_id long, n long, codes binary")
     return write_table(sets, run_folder(docs.sparkSession, "tables", "linkable_sets"))
