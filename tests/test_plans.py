@@ -8,14 +8,17 @@ from matchlens.plans import batch
 from tests.conftest import data_folder
 
 JOBS = [
-    "hero_snapshots",
+    "snapshots",
     "health_gains",
     "team_total_level",
     "team_territory_area",
     "damage_sliding_window",
     "damage_tumbling_window",
     "damage_gain_interval_join",
-    "attack_efficiency",
+    "attack_efficiency_rows",
+    "combat_context",
+    "hero_kda",
+    "match_timeline",
     "match_hero_summary",
     "late_combat_rows",
     "latency_summary",
