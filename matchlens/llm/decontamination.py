@@ -21,8 +21,8 @@ from matchlens.session import shared_root
 WINDOW_WORDS = 10
 TABLE = 1 << 18
 
-# Benchmark text searched for in one pass over the documents.
-PASS_BYTES = 32 << 20
+# Benchmark windows searched for in one pass over the documents; each takes about 120 bytes in a task.
+PASS_WINDOWS = 500_000
 
 FOUND = T.StructType(
     [
@@ -85,9 +85,9 @@ class PatternSearch:
         return ends, pattern
 
 
-def item_windows(items: list[tuple[str | None, str]], size: int) -> list[tuple[PatternSearch, np.ndarray, np.ndarray]]:
+def item_windows(items: list[tuple[str | None, bytes]], size: int) -> list[tuple[PatternSearch, np.ndarray, np.ndarray]]:
     """A search per window length, with the items (as ``first`` and ``item``) that each window stems from."""
-    words = Words([text.encode() for _, text in items], LETTER_OR_DIGIT, lower=True)
+    words = Words([text for _, text in items], LETTER_OR_DIGIT, lower=True)
     rows: dict[int, list] = {}
     for item, (start, end) in enumerate(zip(words.first[:-1], words.first[1:])):
         length = min(size, end - start)
@@ -103,15 +103,24 @@ def item_windows(items: list[tuple[str | None, str]], size: int) -> list[tuple[P
     return searches
 
 
-def _passes(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, str]]]:
-    """The benchmark's items, about PASS_BYTES at a time."""
+def _passes(benchmark: DataFrame, item: str, text: str, size: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The benchmark's items, fewer than twice PASS_WINDOWS windows at a time.
+
+    A longer item is cut into parts that share ``size - 1`` words, so each of its windows lies in one part.
+    """
     items, held = [], 0
-    for name, value in benchmark.select(F.col(item).cast("string"), F.col(text).cast("string")).dropna(subset=[text]).toLocalIterator():
-        items.append((name, value))
-        held += len(value)
-        if held >= PASS_BYTES:
-            yield items
-            items, held = [], 0
+    rows = benchmark.select(F.col(item).cast("string").alias("name"), F.col(text).cast("string").alias("text"))
+    for name, value in rows.filter("text IS NOT NULL").toLocalIterator():
+        value = value.encode()
+        words = Words([value], LETTER_OR_DIGIT)
+        windows = min(len(words.starts), max(1, len(words.starts) - size + 1))
+        for begin in range(0, windows, PASS_WINDOWS):
+            end = min(begin + PASS_WINDOWS + size - 1, len(words.starts))
+            items.append((name, value[words.starts[begin] : words.ends[end - 1]]))
+            held += min(PASS_WINDOWS, windows - begin)
+            if held >= PASS_WINDOWS:
+                yield items
+                items, held = [], 0
     if items:
         yield items
 
@@ -131,16 +140,21 @@ def with_benchmark_overlap(
     any ``window`` consecutive words of an item, or all words of a shorter
     one.  Column ``name`` gets ``n_words``, ``spans`` (word ranges covered by
     occurrences, end exclusive) and ``items`` (their distinct ids, as text;
-    an item without an id counts in the spans only).  Null texts have no
-    words, and an empty benchmark overlaps nothing.
-
-    Only PASS_BYTES of the benchmark are sent to the tasks at once.  A larger
-    one is searched for in several passes, with a checkpoint after each.
+    an item without an id counts in the spans only, and items that share an
+    id are one).  Null texts have no words, and an empty benchmark overlaps
+    nothing.  Repeated rows each get the same result.  A column called
+    ``name`` is replaced; all others stay.
+
+    About PASS_WINDOWS windows of the benchmark are sent to the tasks at
+    once.  A larger one is searched for in several passes, with a checkpoint
+    after each.
     """
     small_batches(docs.sparkSession)
 
-    def search(items: list[tuple[str | None, str]]):
-        names, searches = [n for n, _ in items], item_windows(items, window)
+    def search(items: list[tuple[str | None, bytes]]):
+        names, searches = list(dict.fromkeys(n for n, _ in items)), item_windows(items, window)
+        place_of = {n: k for k, n in enumerate(names)}
+        name_of = np.array([place_of[n] for n, _ in items])
 
         def work(block: list[bytes]) -> list[dict]:
             words = Words(block, LETTER_OR_DIGIT, lower=True)
@@ -152,7 +166,7 @@ def with_benchmark_overlap(
                 np.add.at(change, ends + 1, -1)
                 many = first[pattern + 1] - first[pattern]
                 place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - first[pattern], many)
-                found.append(np.repeat(owner[ends], many) * len(names) + item_of[place])
+                found.append(np.repeat(owner[ends], many) * len(names) + name_of[item_of[place]])
             rows = [{"n_words": int(n), "spans": [], "items": []} for n in np.diff(words.first)]
             hit = np.concatenate([[False], np.cumsum(change[:-1]) > 0, [False]])
             # A run also ends where the next text begins.
@@ -170,22 +184,22 @@ def with_benchmark_overlap(
         return text_udf(lambda: work, FOUND)
 
     done = False
-    for items in _passes(benchmark, item, item_text):
+    for items in _passes(benchmark, item, item_text, window):
         found = search(items)(F.col(text))
         if not done:
             docs, done = docs.withColumn(name, found), True
             continue
         shared_root(docs.sparkSession)
-        docs = docs.checkpoint().withColumn("_more", found)
+        docs = docs.checkpoint().withColumn(name, F.struct(F.col(name).alias("old"), found.alias("new")))
         docs = docs.withColumn(
             name,
             F.struct(
-                F.col(f"{name}.n_words"),
-                F.concat(f"{name}.spans", "_more.spans").alias("spans"),
-                F.array_union(f"{name}.items", "_more.items").alias("items"),
+                F.col(f"{name}.old.n_words"),
+                F.concat(f"{name}.old.spans", f"{name}.new.spans").alias("spans"),
+                F.array_union(f"{name}.old.items", f"{name}.new.items").alias("items"),
             ),
-        ).drop("_more")
-    return docs if done else docs.withColumn(name, search([(None, "")])(F.col(text)))
+        )
+    return docs if done else docs.withColumn(name, search([(None, b"")])(F.col(text)))
 
 
 def words_hit(name: str = "overlap") -> Column:

@@ -146,11 +146,17 @@ def test_benchmark_windows_are_found(spark, docs, nothing):
 
 
 def test_large_benchmarks_take_several_passes(spark, docs, monkeypatch):
-    benchmark = spark.createDataFrame([(1, LONG[:200]), (2, LONG[100:300])], "item_id long, text string")
-    whole = decontamination.with_benchmark_overlap(docs, benchmark).select("doc_id", decontamination.words_hit()).collect()
-    monkeypatch.setattr(decontamination, "PASS_BYTES", 10)
-    parts = decontamination.with_benchmark_overlap(docs, benchmark).select("doc_id", decontamination.words_hit()).collect()
-    assert sorted(whole) == sorted(parts)
+    items = [(1, LONG[:200]), (2, LONG[100:300]), (2, LONG[:200]), (None, LONG[250:400]), (3, "one"), (4, "."), (5, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        rows = decontamination.with_benchmark_overlap(docs, benchmark)
+        return sorted(rows.select("doc_id", decontamination.words_hit(), F.array_sort("overlap.items")).collect())
+
+    whole = found()
+    assert whole[5][2] == ["1", "2"]
+    monkeypatch.setattr(decontamination, "PASS_WINDOWS", 15)
+    assert found() == whole
 
 
 def test_every_token_is_packed_once(docs, nothing):
