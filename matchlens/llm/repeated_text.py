@@ -259,12 +259,16 @@ def without_repeated_text(docs: DataFrame, text: str = "text", name: str = "cut"
     judged on the texts as they come in.  Column ``name`` gets ``removed``
     (byte ranges, end exclusive) and ``kept`` (the remaining bytes, which may
     begin or end within a character).  Repeated rows remove each other's
-    text; a null or short text loses nothing.
+    text; a null or short text loses nothing.  A column called ``name`` is
+    replaced; all others stay.
     """
     small_batches(docs.sparkSession)
-    docs = docs.withColumn("_text_id", F.unhex(F.md5(F.col(text))))
-    texts = docs.select(F.col("_text_id").alias("text_id"), F.col(text).alias("text")).filter("octet_length(text) >= %d" % LENGTH)
+    # The caller's columns travel as one, so none can clash with those of the join.
+    rows = docs.select(F.unhex(F.md5(F.col(text))).alias("text_id"), F.struct("*").alias("row"))
+    texts = rows.select("text_id", F.col("row")[text].alias("text")).filter("octet_length(text) >= %d" % LENGTH)
     tasks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES
-    spans = repeated_starts(texts, tasks).withColumnRenamed("text_id", "_id")
-    found = docs.join(spans, F.col("_text_id") == F.col("_id"), "left")
-    return found.withColumn(name, _cut(F.col(text), F.col("spans"))).drop("_text_id", "_id", "spans")
+    found = rows.join(repeated_starts(texts, tasks), "text_id", "left")
+    return found.select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c.lower() != name.lower()],
+        _cut(F.col("row")[text], F.col("spans")).alias(name),
+    )
