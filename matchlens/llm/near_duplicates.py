@@ -120,10 +120,14 @@ def fragment_rows(fragments: int, kind: str) -> Callable:
     return run
 
 
-def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
-    """How many n-grams of each set some other set has too, in parts to be summed (``set_id, repeated``).
+def repetition(docs: DataFrame, fragments: int, percent: int) -> DataFrame:
+    """How far the n-grams of each set are found in other sets too, in parts to be summed (``set_id, excess``).
 
-    A task adds up the counts of its fragments before it hands them on.
+    A task looks at its part of each set and hands on by how much the
+    repeated n-grams exceed two thirds of ``percent``, in units of a 300th
+    n-gram.  Parts below that, which most unlinked sets have, count as 0 and
+    need no row.  That only raises the sum, so every set of n n-grams of
+    which ``percent`` per cent are repeated reaches ``percent * n``.
 
     Only 32 bits of a code travel.  Within a fragment they hardly ever
     coincide by chance, and if they do, the count is too high, never too low.
@@ -147,13 +151,12 @@ def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
         same = codes[order][1:] == codes[order][:-1]
         again = np.append(False, same) | np.append(same, False)
         repeated = np.bincount(owner[order[again]], minlength=len(first))
-        some = repeated > 0
-        return names[first][some], repeated[some]
+        return names[first], 300 * repeated - 2 * percent * counts[first].astype(np.int64)
 
     def summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         names, place = np.unique(np.concatenate([c[0] for c in counted]), return_inverse=True)
-        repeated = np.bincount(place, np.concatenate([c[1] for c in counted]), len(names))
-        return pa.record_batch({"set_id": names, "repeated": repeated.astype(np.int64)})
+        excess = np.bincount(place, np.concatenate([c[1] for c in counted]), len(names)).astype(np.int64)
+        return pa.record_batch({"set_id": names[excess > 0], "excess": excess[excess > 0]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
@@ -169,7 +172,7 @@ def repeated_ngrams(docs: DataFrame, fragments: int) -> DataFrame:
         release_memory()
 
     cuts = docs.mapInArrow(run, FRAGMENT).repartition("fragment").sortWithinPartitions("fragment")
-    return cuts.mapInArrow(count, "set_id long, repeated long")
+    return cuts.mapInArrow(count, "set_id long, excess long")
 
 
 def overlaps(sets: DataFrame, pairs: DataFrame, shares: int) -> DataFrame:
@@ -261,11 +264,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     fragments = 1 + (members.agg(F.sum("bytes")).first()[0] or 0) // FRAGMENT_BYTES
     nodes = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("first_key"), F.first("n_shingles").alias("n"))
     linkable = (
-        repeated_ngrams(docs.select("text"), fragments)
+        repetition(docs.select("text"), fragments, percent)
         .groupBy("set_id")
-        .agg(F.sum("repeated").alias("repeated"))
+        .agg(F.sum("excess").alias("excess"))
         .join(nodes, "set_id")
-        .filter(f"100 * repeated >= {percent} * n")
+        .filter(f"excess >= {percent} * n")
         .select("set_id", "n", "first_key")
         .checkpoint()
     )

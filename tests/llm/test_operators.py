@@ -133,6 +133,22 @@ def test_near_duplicate_groups_equal_all_pairs(spark, docs, nothing):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_first_pass_keeps_every_set_that_may_be_linked(spark, monkeypatch):
+    """However the n-grams are dealt, a set with enough repeated ones passes, and one without any does not."""
+    texts = [*around_the_limit(), sentence(999, 200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    sets = near_duplicates.ngram_sets([t.encode() for t in texts])
+    codes, times = np.unique(np.concatenate(sets), return_counts=True)
+    repeated = [int(np.isin(s, codes[times > 1]).sum()) for s in sets]
+    for fragments, held in ((1, 10), (7, 10), (200, 10), (200, 1_000_000)):
+        monkeypatch.setattr(near_duplicates, "COUNTS_HELD", held)
+        parts = near_duplicates.repetition(docs, fragments, 75).groupBy("set_id").agg(F.sum("excess").alias("excess"))
+        excess = {r.set_id: r.excess for r in parts.collect()}
+        passed = [excess.get(near_duplicates.set_id(s), 0) >= 75 * len(s) for s in sets]
+        assert all(ok for ok, s, n in zip(passed, sets, repeated) if 100 * n >= 75 * len(s))
+        assert not passed[-1]
+
+
 def test_benchmark_windows_are_found(spark, docs, nothing):
     items = [(1, " ".join(LONG.split()[50:65])), (2, "One"), (3, None), (4, "not there at all"), (None, "été")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
