@@ -6,8 +6,8 @@ partial overlaps of a pair are summed.  Three steps keep the join small
 without losing a link:
 
 1. Documents with equal sets are one node.
-2. A set can only be linked if enough of its n-grams occur elsewhere, which
-   a first pass over the fragments counts.
+2. A set can only be linked if enough of its n-grams occur elsewhere.  A
+   first pass over the fragments of one half of the order counts them.
 3. Two linked sets share one of their rarest n-grams.  Such pairs are first
    tried for one likely partner of each set, then between the components
    found, so a group of many near copies does not list all its pairs.
@@ -58,6 +58,11 @@ def ngram_sets(block: list[bytes], size: int = NGRAM_WORDS) -> list[np.ndarray]:
     return sets
 
 
+def lower_half(codes: np.ndarray) -> np.ndarray:
+    """The part of a sorted set that lies in the lower half of the order of codes."""
+    return codes[: np.searchsorted(codes, np.uint64(1 << 63))]
+
+
 def set_id(codes: np.ndarray) -> int:
     """One signed 64-bit number per set."""
     total = np.sum(mix(codes), dtype=np.uint64, keepdims=True) + np.uint64(len(codes))
@@ -120,14 +125,17 @@ def fragment_rows(fragments: int, kind: str) -> Callable:
     return run
 
 
-def repetition(docs: DataFrame, fragments: int, percent: int) -> DataFrame:
-    """How far the n-grams of each set are found in other sets too, in parts to be summed (``set_id, excess``).
+def linkable_sets(docs: DataFrame, nodes: DataFrame, fragments: int, percent: int) -> DataFrame:
+    """Those ``nodes`` (``set_id, n, n_lower`` and more) of which enough n-grams are found in other sets too.
+
+    A linked set of n n-grams has at most ``100 - percent`` per cent of n that
+    its partner lacks.  So it is enough to look at the lower half of the order:
+    all of a linked set's n-grams there but so many are repeated.
 
     A task looks at its part of each set and hands on by how much the
-    repeated n-grams exceed two thirds of ``percent``, in units of a 300th
+    repeated n-grams exceed a third of ``percent``, in units of a 300th
     n-gram.  Parts below that, which most unlinked sets have, count as 0 and
-    need no row.  That only raises the sum, so every set of n n-grams of
-    which ``percent`` per cent are repeated reaches ``percent * n``.
+    need no row.  That only raises the sum, so no linked set is lost.
 
     Only 32 bits of a code travel.  Within a fragment they hardly ever
     coincide by chance, and if they do, the count is too high, never too low.
@@ -136,7 +144,7 @@ def repetition(docs: DataFrame, fragments: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = (codes for batch in batches for block in blocks(batch.column(0)) for codes in ngram_sets(block))
-        yield from cutter((0, set_id(codes), codes) for codes in sets)
+        yield from cutter((0, set_id(codes), lower_half(codes)) for codes in sets)
         release_memory()
 
     def repeated_in(parts: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +159,7 @@ def repetition(docs: DataFrame, fragments: int, percent: int) -> DataFrame:
         same = codes[order][1:] == codes[order][:-1]
         again = np.append(False, same) | np.append(same, False)
         repeated = np.bincount(owner[order[again]], minlength=len(first))
-        return names[first], 300 * repeated - 2 * percent * counts[first].astype(np.int64)
+        return names[first], 300 * repeated - percent * counts[first].astype(np.int64)
 
     def summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         names, place = np.unique(np.concatenate([c[0] for c in counted]), return_inverse=True)
@@ -172,7 +180,9 @@ def repetition(docs: DataFrame, fragments: int, percent: int) -> DataFrame:
         release_memory()
 
     cuts = docs.mapInArrow(run, FRAGMENT).repartition("fragment").sortWithinPartitions("fragment")
-    return cuts.mapInArrow(count, "set_id long, excess long")
+    excess = cuts.mapInArrow(count, "set_id long, excess long").groupBy("set_id").agg(F.sum("excess").alias("excess"))
+    needed = f"{300 - percent} * n_lower - {3 * (100 - percent)} * n"
+    return nodes.join(excess, "set_id", "left").filter(f"coalesce(excess, 0) >= {needed}").drop("excess")
 
 
 def overlaps(sets: DataFrame, pairs: DataFrame, shares: int) -> DataFrame:
@@ -252,6 +262,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 {
                     key: batch.column(0),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                    "n_lower": pa.array([len(lower_half(s)) for s in sets], pa.int64()),
                     "set_id": pa.array([set_id(s) for s in sets], pa.int64()),
                     "bytes": pa.array([len(t or "") for t in batch.column(1).to_pylist()], pa.int64()),
                 }
@@ -259,19 +270,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         release_memory()
 
     members = write_table(
-        docs.mapInArrow(describe, f"`{key}` {key_kind}, n_shingles long, set_id long, bytes long"), run_folder(spark, "tables", "ngram_sets")
+        docs.mapInArrow(describe, f"`{key}` {key_kind}, n_shingles long, n_lower long, set_id long, bytes long"),
+        run_folder(spark, "tables", "ngram_sets"),
     )
     fragments = 1 + (members.agg(F.sum("bytes")).first()[0] or 0) // FRAGMENT_BYTES
-    nodes = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("first_key"), F.first("n_shingles").alias("n"))
-    linkable = (
-        repetition(docs.select("text"), fragments, percent)
+    nodes = (
+        members.filter("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.sum("excess").alias("excess"))
-        .join(nodes, "set_id")
-        .filter(f"excess >= {percent} * n")
-        .select("set_id", "n", "first_key")
-        .checkpoint()
+        .agg(F.min(key).alias("first_key"), F.first("n_shingles").alias("n"), F.first("n_lower").alias("n_lower"))
     )
+    linkable = linkable_sets(docs.select("text"), nodes, fragments, percent).checkpoint()
     if linkable.isEmpty():
         roots = None
     else:

@@ -133,20 +133,21 @@ def test_near_duplicate_groups_equal_all_pairs(spark, docs, nothing):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
-def test_first_pass_keeps_every_set_that_may_be_linked(spark, monkeypatch):
-    """However the n-grams are dealt, a set with enough repeated ones passes, and one without any does not."""
-    texts = [*around_the_limit(), sentence(999, 200)]
+def test_first_pass_keeps_every_linked_set(spark, monkeypatch):
+    """However the n-grams are dealt, all linked sets pass, short ones too, and a long one that shares nothing does not."""
+    short = [" ".join(f"{k}x{n}" for n in range(5 + k % 4)) for k in range(20)]
+    texts = [*around_the_limit(), *short, *[t.upper() + " ." * (k % 2) for k, t in enumerate(short)], sentence(999, 200)]
+    groups = [group for _, group in groups_by_all_pairs(texts).values()]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     sets = near_duplicates.ngram_sets([t.encode() for t in texts])
-    codes, times = np.unique(np.concatenate(sets), return_counts=True)
-    repeated = [int(np.isin(s, codes[times > 1]).sum()) for s in sets]
+    names = [near_duplicates.set_id(s) for s in sets]
+    nodes = {(name, len(s), len(near_duplicates.lower_half(s))) for name, s in zip(names, sets)}
+    nodes = spark.createDataFrame(sorted(nodes), "set_id long, n long, n_lower long")
+    linked = {name for name, group in zip(names, groups) if len({n for n, g in zip(names, groups) if g == group}) > 1}
     for fragments, held in ((1, 10), (7, 10), (200, 10), (200, 1_000_000)):
         monkeypatch.setattr(near_duplicates, "COUNTS_HELD", held)
-        parts = near_duplicates.repetition(docs, fragments, 75).groupBy("set_id").agg(F.sum("excess").alias("excess"))
-        excess = {r.set_id: r.excess for r in parts.collect()}
-        passed = [excess.get(near_duplicates.set_id(s), 0) >= 75 * len(s) for s in sets]
-        assert all(ok for ok, s, n in zip(passed, sets, repeated) if 100 * n >= 75 * len(s))
-        assert not passed[-1]
+        passed = {r.set_id for r in near_duplicates.linkable_sets(docs, nodes, fragments, 75).collect()}
+        assert linked and linked <= passed and names[-1] not in passed
 
 
 def test_benchmark_windows_are_found(spark, docs, nothing):
