@@ -19,7 +19,7 @@ from matchlens.sources.feeds import read_topic_stream
 from matchlens.streaming import jobs, state_table
 from tests.compare import assert_same_rows
 from tests.conftest import data_folder
-from tests.feeds import initialize, topic
+from tests.feeds import GOLDEN_COMBAT, GOLDEN_HEROES, initialize, topic
 
 SCALE = "sf0.001"
 
@@ -57,6 +57,27 @@ def test_current_state_is_latest_snapshot(spark):
     assert_same_rows(state, latest, list(latest.columns))
 
 
+def _latest_snapshots(spark, folder):
+    return heroes.latest_snapshots(batch.hero_snapshots(spark, folder))
+
+
+# Streams over topics whose tables are folders of files, as Spark writes them.
+OVER_FOLDERS = {
+    "combat_ingest_stream": batch.combat_decode,
+}
+
+
+@pytest.mark.parametrize("name", sorted(OVER_FOLDERS))
+def test_stream_reads_tables_that_are_folders(spark, name):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for table, messages in {"hero_feed": GOLDEN_HEROES, "combat_feed": GOLDEN_COMBAT}.items():
+        topic(spark, table, messages).repartition(2).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    streamed = getattr(streams, name)(spark, folder).toPandas()
+    table = OVER_FOLDERS[name](spark, folder).toPandas()
+    assert len(table) > 0
+    assert_same_rows(streamed, table, list(table.columns))
+
+
 def test_sliding_windows_close_behind_watermark(spark):
     folder = data_folder(SCALE)
     streamed = streams.damage_sliding_window_stream(spark, folder).toPandas()
