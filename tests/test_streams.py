@@ -65,6 +65,7 @@ def _latest_snapshots(spark, folder):
 OVER_FOLDERS = {
     "combat_ingest_stream": batch.combat_decode,
     "damage_tumbling_window_stream": batch.damage_tumbling_window,
+    "hero_current_state_upsert": _latest_snapshots,
 }
 
 
