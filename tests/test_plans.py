@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from matchlens.functions.geometry import convex_hull, point
 from matchlens.plans import batch
 from tests.conftest import data_folder
 
@@ -46,3 +49,10 @@ def test_interval_join_is_an_equi_join_on_time_buckets(spark):
     plan = _plan(batch.damage_gain_interval_join(spark, data_folder("sf0.001")))
     joins = [line for line in plan.splitlines() if "Join" in line and "_reach" in line]
     assert joins, plan
+
+
+def test_hull_sorts_its_points_once(spark):
+    """The sorted points feed both chains of the hull and are worked out for neither anew."""
+    corners = spark.range(1).select(F.array(point(F.lit(0), F.lit(0)), point(F.col("id"), F.lit(1))).alias("positions"))
+    plan = corners.select(convex_hull(F.col("positions")).alias("hull"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("array_distinct(") == 1
