@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.text import f32, plain_float_sql, plain_int_sql
 from matchlens.operators.decode import hero_messages, state_changes
-from matchlens.operators.scan import RANGE, Running, cut_into_ranges, running, same_ranges
+from matchlens.operators.scan import RANGE, Running, bounded_tasks, cut_into_ranges, running, same_ranges
 from matchlens.schemas import MESSAGE_ORDER, SNAPSHOT_COLUMNS, STATE_COLUMNS, TRACKED_PROPERTIES
 
 HERO_KEY = ["game", "name"]
@@ -46,7 +46,7 @@ def snapshot_states(feed: DataFrame, ranges: int | None = None) -> DataFrame:
     extracted and parsed once, by as many tasks as there are ranges, however
     few files the topic has.  Keeps the ``_range`` column.
     """
-    messages = cut_into_ranges(hero_messages(feed), HERO_KEY, MESSAGE_ORDER, ranges)
+    messages = cut_into_ranges(hero_messages(feed), HERO_KEY, MESSAGE_ORDER, ranges or bounded_tasks(feed))
     filled = running(
         state_changes(messages, RANGE),
         keys=HERO_KEY,

@@ -33,6 +33,9 @@ from matchlens.sources.sinks import write_table
 
 RANGE = "_range"
 
+# A task's memory follows the rows it sorts, so larger tables get more tasks.
+ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -58,6 +61,26 @@ _CARRY = {
 }
 
 
+def bounded_tasks(rows: DataFrame) -> int | None:
+    """How many tasks share the rows so that none sorts many more than ``ROWS_PER_TASK``.
+
+    None where there are few rows for the session's cores; its own shuffle
+    settings serve then.  Counts the rows, so pass a table read from files,
+    which is counted without reading its columns.
+    """
+    tasks = -(-rows.count() // ROWS_PER_TASK)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def deal_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A written table dealt out by (keys, _range), with a bounded number of rows a task."""
+    tasks = bounded_tasks(rows)
+    # A join adds its filter on nulls to one side only; stated here, it lets
+    # all steps read one exchange.
+    whole = rows.filter(" AND ".join(f"`{k}` IS NOT NULL" for k in [*keys, RANGE]))
+    return whole.repartition(*([tasks] if tasks else []), *keys, RANGE)
+
+
 def cut_into_ranges(rows: DataFrame, keys: list[str], order: list[str], ranges: int | None = None) -> DataFrame:
     """Deal rows out by keys and order, and number the resulting ranges in ``_range``.
 
@@ -117,26 +140,30 @@ def running(
         else:
             earlier = f"{per_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
             carried.append(F.expr(f"{_CARRY[spec.kind].format(src)} {earlier}").alias(carry))
-    carry_in = rows.groupBy(*keys, RANGE).agg(*summaries).select(*keys, RANGE, *carried)
-    joined = rows.join(carry_in, on=[*keys, RANGE], how="inner")
+    dealt = deal_out(rows, keys)
+    carry_in = dealt.groupBy(*keys, RANGE).agg(*summaries).select(*keys, RANGE, *carried)
 
-    outputs = []
-    for spec, src, carry in zip(specs, sources, carries):
+    inner, outputs = [], []
+    for i, (spec, src, carry) in enumerate(zip(specs, sources, carries)):
         window = f"OVER (PARTITION BY {key_list}, `{RANGE}` ORDER BY {order_list}"
+        within = f"_within{i}"
         if spec.kind == "next":
-            outputs.append(F.expr(f"coalesce(lead(`{src}`) {window}), `{carry}`)").alias(spec.name))
-            continue
-        end_row = "CURRENT ROW" if spec.include_current else "1 PRECEDING"
-        within = f"{_CARRY[spec.kind].format(src)} {window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end_row})"
-        if spec.kind == "last":
-            value = f"coalesce({within}, `{carry}`)"
-        elif spec.kind == "sum":
-            value = f"coalesce({within}, 0) + coalesce(`{carry}`, 0)"
+            inner.append(F.expr(f"lead(`{src}`) {window})").alias(within))
+        else:
+            end_row = "CURRENT ROW" if spec.include_current else "1 PRECEDING"
+            frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end_row}"
+            inner.append(F.expr(f"{_CARRY[spec.kind].format(src)} {window} {frame})").alias(within))
+        if spec.kind == "sum":
+            value = f"coalesce(`{within}`, 0) + coalesce(`{carry}`, 0)"
+        elif spec.kind == "max":
+            value = f"greatest(`{within}`, `{carry}`)"
         else:
-            value = f"greatest({within}, `{carry}`)"
+            value = f"coalesce(`{within}`, `{carry}`)"
         outputs.append(F.expr(value).alias(spec.name))
     replaced = {spec.name for spec in specs}
-    return joined.select(*[c for c in columns if c not in replaced], RANGE, *outputs)
+    kept = [c for c in columns if c not in replaced]
+    values = dealt.select(*dict.fromkeys([*keys, *kept]), RANGE, *inner)
+    return values.join(carry_in, on=[*keys, RANGE], how="inner").select(*kept, RANGE, *outputs)
 
 
 def latest_at(

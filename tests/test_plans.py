@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlens.functions.geometry import convex_hull, point
+from matchlens.operators import scan
 from matchlens.plans import batch
 from tests.conftest import data_folder
 
@@ -56,3 +57,20 @@ def test_hull_sorts_its_points_once(spark):
     corners = spark.range(1).select(F.array(point(F.lit(0), F.lit(0)), point(F.col("id"), F.lit(1))).alias("positions"))
     plan = corners.select(convex_hull(F.col("positions")).alias("hull"))._jdf.queryExecution().analyzed().toString()
     assert plan.count("array_distinct(") == 1
+
+
+def test_larger_tables_are_scanned_by_more_tasks(spark, monkeypatch):
+    """However few shuffle partitions the session has, no task of a scan gets many rows."""
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100, raising=False)
+    rows = spark.range(4000).select((F.col("id") % 400).alias("key"), F.col("id").alias("at"))
+    totals = scan.running(rows, ["key"], ["at"], [scan.Running("total", "sum", F.lit(1))])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # these few rows would be broadcast themselves
+    try:
+        per_task = totals.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("total").alias("most")).collect()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert sum(task["rows"] for task in per_task) == 4000
+    assert max(task["rows"] for task in per_task) <= 300
+    assert max(task["most"] for task in per_task) == 10
