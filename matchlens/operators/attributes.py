@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.operators.scan import RANGE, cut_into_ranges, same_ranges
+from matchlens.operators.scan import RANGE, cut_into_ranges, deal_out, same_ranges
 from matchlens.schemas import MESSAGE_ORDER
 from matchlens.session import run_folder
 from matchlens.sources.sinks import write_table
@@ -188,7 +188,7 @@ def primary_attribute(snapshots: DataFrame, ranges: int | None = None) -> DataFr
     rows = snapshots.select(*HERO_KEY, *ATTRIBUTES, *MESSAGE_ORDER, *same_ranges(snapshots))
     if RANGE not in rows.columns:
         rows = cut_into_ranges(rows, HERO_KEY, MESSAGE_ORDER, ranges)
-    rows = write_table(_without_repeats(rows), run_folder(rows.sparkSession, "scans")).repartition(*HERO_KEY, RANGE)
+    rows = deal_out(write_table(_without_repeats(rows), run_folder(rows.sparkSession, "scans")), HERO_KEY)
     summaries = rows.sortWithinPartitions(*HERO_KEY, RANGE, *MESSAGE_ORDER).mapInPandas(_summaries, SUMMARY_SCHEMA)
     entries = (
         summaries.repartition(*HERO_KEY).sortWithinPartitions(*HERO_KEY, RANGE).mapInPandas(_entries, ENTRY_SCHEMA)
