@@ -59,6 +59,16 @@ def test_hull_sorts_its_points_once(spark):
     assert plan.count("array_distinct(") == 1
 
 
+def test_hulls_are_found_for_whole_batches(spark):
+    """One call finds the hulls of many teams; no list of points is walked by itself."""
+    corners = [[(0.0, 0.0), (4.0, 0.0), (2.0, 1.0), (2.0, 5.0)], None, [(3.0, 3.0)], [], [(2.0, 2.0), (0.0, 0.0), (1.0, 1.0)]]
+    teams = spark.createDataFrame(list(enumerate(corners)), "id int, positions array<struct<x: double, y: double>>").coalesce(1)
+    hulls = teams.select("id", convex_hull(F.col("positions")).alias("hull"))
+    assert "ArrowEvalPython" in _plan(hulls)
+    found = [row.hull and [tuple(p) for p in row.hull] for row in hulls.orderBy("id").collect()]
+    assert found == [[(0.0, 0.0), (4.0, 0.0), (2.0, 5.0)], None, [(3.0, 3.0)], [], [(0.0, 0.0), (2.0, 2.0)]]
+
+
 def test_larger_tables_are_scanned_by_more_tasks(spark, monkeypatch):
     """However few shuffle partitions the session has, no task of a scan gets many rows."""
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 100, raising=False)
