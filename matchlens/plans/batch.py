@@ -12,20 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators import archive, attributes, combat, decode, documents, heroes, matches, metrics, quality, teams
+from matchlens.operators.scan import bounded_tasks
 from matchlens.schemas import ATTACK_EFFICIENCY_SCHEMA, SNAPSHOT_COLUMNS
-from matchlens.session import prepare, run_folder
+from matchlens.session import allow_tasks, prepare, run_folder
 from matchlens.sources.feeds import read_table, read_topic, table_path
 from matchlens.sources.sinks import parse_output, read_output, write_output, write_table
 
 
-def hero_feed(spark: SparkSession, folder: str) -> DataFrame:
+def _topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A topic's records; the joins and groupings that follow get tasks for as many rows."""
     prepare(spark)
-    return read_topic(spark, table_path(folder, "hero_feed"))
+    records = read_topic(spark, table_path(folder, name))
+    allow_tasks(spark, bounded_tasks(records) or 1)
+    return records
+
+
+def hero_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _topic(spark, folder, "hero_feed")
 
 
 def combat_feed(spark: SparkSession, folder: str) -> DataFrame:
-    prepare(spark)
-    return read_topic(spark, table_path(folder, "combat_feed"))
+    return _topic(spark, folder, "combat_feed")
 
 
 def combat_events(spark: SparkSession, folder: str) -> DataFrame:

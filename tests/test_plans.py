@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from matchlens.functions.geometry import convex_hull, point
 from matchlens.operators import scan
 from matchlens.plans import batch
 from tests.conftest import data_folder
+from tests.feeds import topic
 
 JOBS = [
     "snapshots",
@@ -84,3 +87,15 @@ def test_larger_tables_are_scanned_by_more_tasks(spark, monkeypatch):
     assert sum(task["rows"] for task in per_task) == 4000
     assert max(task["rows"] for task in per_task) <= 300
     assert max(task["most"] for task in per_task) == 10
+
+
+def test_groupings_get_more_tasks_for_larger_topics(spark, monkeypatch, tmp_path):
+    """However few shuffle partitions the session has, a large topic's shuffles start with enough."""
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 5)
+    records = topic(spark, "combatlog", [(f"1/damage/npc_dota_hero_{i}/x/{i}", i) for i in range(200)])
+    records.write.parquet(str(tmp_path / "combat_feed.parquet"))
+    try:
+        plan = _plan(batch.damage_tumbling_window(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == ["40"]
